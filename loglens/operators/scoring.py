@@ -61,20 +61,25 @@ def _w(cond: Column) -> Column:
     return F.sum(F.when(cond, F.col(WEIGHT)).otherwise(F.lit(0)))
 
 
-def _cumulative(per_stage: DataFrame, stages: DataFrame, cols: list[str]) -> DataFrame:
-    """Running sums over stages; missing stages count 0. Both inputs have one row
-    per stage at most, so the window below sorts a handful of rows."""
-    w = Window.orderBy(STAGE).rowsBetween(Window.unboundedPreceding, 0)
-    filled = stages.join(per_stage, STAGE, "left")
-    return filled.select(STAGE, *[F.sum(F.coalesce(F.col(c), F.lit(0))).over(w).cast("bigint").alias(c) for c in cols])
+METRICS = ("fw_rows", "blocked", "external_ips", "auth_rows", "failed_logins", "brute_force_ips",
+           "dns_rows", "blocklist_hits", "tld_hits", "malware_rows")
+
+
+def _long(per_stage: DataFrame, cols: list[str]) -> DataFrame:
+    """(stage, metric, value) rows from a per-stage aggregate."""
+    pairs = F.array(*[F.struct(F.lit(c).alias("metric"), F.col(c).cast("bigint").alias("value")) for c in cols])
+    return per_stage.select(STAGE, F.inline(pairs))
 
 
 def stage_metrics(logs: Logs, n_stages: int, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row per stage 0..n_stages-1 with the cumulative score inputs:
     fw_rows, blocked, external_ips, auth_rows, failed_logins, brute_force_ips,
-    dns_rows, blocklist_hits, tld_hits, malware_rows."""
+    dns_rows, blocklist_hits, tld_hits, malware_rows.
+
+    Every part reduces its table to a few (stage, metric, value) rows; one union,
+    one pivoting aggregation and one running sum over at most ``n_stages`` rows
+    finish the job, so the plan has no joins between the parts."""
     spark: SparkSession = logs.fw.sparkSession
-    stages = spark.range(n_stages).select(F.col("id").cast("int").alias(STAGE))
     staged = logs.map(lambda _n, df: df.filter(F.col(STAGE).isNotNull()))
 
     fw = staged.fw.groupBy(STAGE).agg(_w(F.lit(True)).alias("fw_rows"), _w(is_blocked("action", rules)).alias("blocked"))
@@ -87,6 +92,7 @@ def stage_metrics(logs: Logs, n_stages: int, rules: Rules = DEFAULT_RULES) -> Da
     )
     mal = staged.mal.groupBy(STAGE).agg(_w(F.lit(True)).alias("malware_rows"))
 
+    # each external address counts from the first stage it appears in
     ext = (
         staged.fw.filter(is_external("src_ip", rules) & (F.col(WEIGHT) > 0))
         .groupBy("src_ip").agg(F.min(STAGE).alias(STAGE))
@@ -96,7 +102,8 @@ def stage_metrics(logs: Logs, n_stages: int, rules: Rules = DEFAULT_RULES) -> Da
         staged.auth.filter(F.col("src_ip").isNotNull() & is_failure_broad("action", rules))
         .groupBy("src_ip", STAGE).agg(F.sum(WEIGHT).alias("n"))
     )
-    # the stage at which an address's running failure count reaches the threshold
+    # each brute-force address counts from the stage where its running failure
+    # count reaches the threshold (an address has at most n_stages rows here)
     crossing = F.aggregate(
         F.array_sort(F.collect_list(F.struct(STAGE, "n"))),
         F.struct(F.lit(0).cast("bigint").alias("total"), F.lit(None).cast("int").alias("at")),
@@ -111,15 +118,25 @@ def stage_metrics(logs: Logs, n_stages: int, rules: Rules = DEFAULT_RULES) -> Da
         .groupBy(STAGE).agg(F.count(F.lit(1)).alias("brute_force_ips"))
     )
 
+    zeros = spark.range(n_stages).select(
+        F.col("id").cast("int").alias(STAGE),
+        F.inline(F.array(*[F.struct(F.lit(c).alias("metric"), F.lit(0).cast("bigint").alias("value"))
+                           for c in METRICS])))
     parts = [
-        _cumulative(fw, stages, ["fw_rows", "blocked"]),
-        _cumulative(ext, stages, ["external_ips"]),
-        _cumulative(auth, stages, ["auth_rows", "failed_logins"]),
-        _cumulative(brute, stages, ["brute_force_ips"]),
-        _cumulative(dns, stages, ["dns_rows", "blocklist_hits", "tld_hits"]),
-        _cumulative(mal, stages, ["malware_rows"]),
+        zeros,
+        _long(fw, ["fw_rows", "blocked"]),
+        _long(ext, ["external_ips"]),
+        _long(auth, ["auth_rows", "failed_logins"]),
+        _long(brute, ["brute_force_ips"]),
+        _long(dns, ["dns_rows", "blocklist_hits", "tld_hits"]),
+        _long(mal, ["malware_rows"]),
     ]
-    return reduce(lambda a, b: a.join(b, STAGE), parts)
+    per_stage = reduce(DataFrame.unionByName, parts).groupBy(STAGE).pivot("metric", list(METRICS)).sum("value")
+    if n_stages == 1:
+        return per_stage.select(STAGE, *[F.col(c).cast("bigint").alias(c) for c in METRICS])
+    # running sums over the stages: at most n_stages rows reach this window
+    w = Window.orderBy(STAGE).rowsBetween(Window.unboundedPreceding, 0)
+    return per_stage.select(STAGE, *[F.sum(c).over(w).cast("bigint").alias(c) for c in METRICS])
 
 
 def with_score(metrics: DataFrame, ip_rules: bool = True, rules: Rules = DEFAULT_RULES) -> DataFrame:
@@ -260,3 +277,85 @@ def attack_signals(logs: Logs, rules: Rules = DEFAULT_RULES, names_from: DataFra
     # subqueries, which Spark does not allow inside lambda functions
     return (frame.select(F.explode(signals).alias("s")).filter(F.col("s").isNotNull())
             .select("s.*").withColumn("ordinal", F.col("ordinal").cast("int")))
+
+
+# DuckDB statements stating the score family over the raw tables.
+_SCORE_INPUTS_SQL = r"""
+WITH inputs AS (
+  SELECT
+    (SELECT count(DISTINCT src_ip) FROM fw_log WHERE src_ip IS NOT NULL
+       AND NOT regexp_matches(src_ip, '^(10|127|192\.168|172\.(1[6-9]|2[0-9]|3[01]))\.')) AS e,
+    (SELECT count(*) FROM (SELECT src_ip FROM auth_log
+       WHERE src_ip IS NOT NULL AND regexp_matches(action, 'fail|denied', 'i')
+       GROUP BY src_ip HAVING count(*) >= 5)) AS b,
+    (SELECT CASE WHEN count(*) = 0 THEN 0.0 ELSE
+       count(*) FILTER (WHERE regexp_matches(action, 'fail|denied', 'i'))::DOUBLE / count(*) * 100.0 END
+     FROM auth_log) AS p,
+    (SELECT greatest(
+       count(*) FILTER (WHERE domain IN ('phish.bad-actor.ru', 'malware-c2.net', 'evil-corp.xyz',
+                                         'trojan-download.pw', 'botnet-cmd.cn')),
+       count(*) FILTER (WHERE regexp_matches(domain, '\.(ru|cn|xyz|pw|tk|ml|ga|cf)$', 'i'))) FROM dns_log) AS s,
+    (SELECT count(*) FROM malware_alert) AS m
+),
+factors AS (
+  SELECT 1 AS ordinal, 'external_ips' AS factor, least(30, 10 * e)::INTEGER AS points,
+         'External IPs on firewall (+' || least(30, 10 * e) || ')' AS description FROM inputs WHERE {ip} AND e > 0
+  UNION ALL SELECT 2, 'brute_force', least(35, 15 * b)::INTEGER,
+         'Brute-force IPs (' || b || ') (+' || least(35, 15 * b) || ')' FROM inputs WHERE {ip} AND b > 0
+  UNION ALL SELECT 3, 'password_spray', 20, 'High Auth Failure Rate (' || printf('%.1f', p) || '%) (+20)'
+         FROM inputs WHERE p > 35
+  UNION ALL SELECT 4, 'suspicious_dns', least(25, 10 * s)::INTEGER,
+         'Suspicious DNS queries (' || s || ') (+' || least(25, 10 * s) || ')' FROM inputs WHERE s > 0
+  UNION ALL SELECT 5, 'malware', least(40, 20 * m)::INTEGER,
+         'Malware alerts (' || m || ') (+' || least(40, 20 * m) || ')' FROM inputs WHERE m > 0
+),
+score AS (
+  SELECT least(100, coalesce(sum(points), 0))::INTEGER AS score,
+         coalesce(string_agg(description, ' | ' ORDER BY ordinal), 'No active threat signals') AS summary
+  FROM factors
+)
+"""
+
+_LEVEL_SQL = ("CASE WHEN score >= 70 THEN 'CRITICAL' WHEN score >= 40 THEN 'HIGH' "
+              "WHEN score >= 15 THEN 'ELEVATED' ELSE 'NORMAL' END")
+
+THREAT_FACTORS_SQL = _SCORE_INPUTS_SQL.format(ip="true") + "SELECT * FROM factors"
+THREAT_SCORE_SQL = _SCORE_INPUTS_SQL.format(ip="true") + f"SELECT score, {_LEVEL_SQL} AS level, summary FROM score"
+THREAT_SCORE_AS_SHIPPED_SQL = (_SCORE_INPUTS_SQL.format(ip="false")
+                               + f"SELECT score, {_LEVEL_SQL} AS level, summary FROM score")
+
+KPI_SUMMARY_SQL = _SCORE_INPUTS_SQL.format(ip="true") + r"""
+, k AS (SELECT
+    (SELECT count(*) FROM fw_log) + (SELECT count(*) FROM auth_log) + (SELECT count(*) FROM dns_log)
+      + (SELECT count(*) FROM malware_alert) AS total_events,
+    (SELECT count(*) FILTER (WHERE regexp_matches(action, 'block|deny|drop|reject', 'i')) FROM fw_log) AS blocked,
+    (SELECT count(*) FILTER (WHERE regexp_matches(action, 'fail|denied', 'i')) FROM auth_log) AS failed_logins,
+    p AS fail_pct, m AS malware_hits, s AS suspicious_dns FROM inputs)
+SELECT total_events::BIGINT AS total_events, blocked::BIGINT AS blocked, failed_logins::BIGINT AS failed_logins,
+       fail_pct::DOUBLE AS fail_pct, malware_hits::BIGINT AS malware_hits, suspicious_dns::BIGINT AS suspicious_dns,
+       CASE WHEN blocked > 0 THEN 'amber' ELSE 'green' END AS blocked_band,
+       CASE WHEN fail_pct > 30 THEN 'red' WHEN fail_pct > 10 THEN 'amber' ELSE 'green' END AS login_band,
+       CASE WHEN malware_hits > 0 THEN 'red' ELSE 'green' END AS malware_band,
+       CASE WHEN suspicious_dns > 0 THEN 'red' ELSE 'green' END AS dns_band
+FROM k
+"""
+
+ATTACK_SIGNALS_SQL = _SCORE_INPUTS_SQL.format(ip="true") + r"""
+, brute AS (SELECT src_ip FROM auth_log WHERE src_ip IS NOT NULL AND regexp_matches(action, 'fail|denied', 'i')
+            GROUP BY src_ip HAVING count(*) >= 5 ORDER BY src_ip LIMIT 5),
+ext AS (SELECT DISTINCT src_ip FROM fw_log WHERE src_ip IS NOT NULL
+          AND NOT regexp_matches(src_ip, '^(10|127|192\.168|172\.(1[6-9]|2[0-9]|3[01]))\.') ORDER BY src_ip LIMIT 5),
+names AS (SELECT threat, row_number() OVER (ORDER BY first_ts ASC NULLS LAST, threat ASC NULLS LAST) AS rk
+          FROM (SELECT threat, min(ts) AS first_ts FROM malware_alert GROUP BY threat) QUALIFY rk <= 3)
+SELECT 1::INTEGER AS ordinal, 'Brute Force Login Attempts' AS signal,
+       (SELECT string_agg(src_ip, ', ' ORDER BY src_ip) FROM brute) AS indicator,
+       'CRITICAL' AS severity, 'Auth Logs' AS source, 'Block IP, Reset PW' AS action FROM inputs WHERE b > 0
+UNION ALL SELECT 2, 'Distributed Auth Failures (Password Spray)', 'Global failure rate at ' || printf('%.1f', p) || '%',
+       'HIGH', 'Auth Logs', 'Force Global MFA' FROM inputs WHERE p > 35
+UNION ALL SELECT 3, 'External IPs on Firewall', (SELECT string_agg(src_ip, ', ' ORDER BY src_ip) FROM ext),
+       'HIGH', 'Firewall', 'Update FW Rules' FROM inputs WHERE e > 0
+UNION ALL SELECT 4, 'Suspicious DNS Queries', s || ' queries to malicious/suspicious domains',
+       'ELEVATED', 'DNS', 'Sinkhole Domain' FROM inputs WHERE s > 0
+UNION ALL SELECT 5, 'Malware Detected', (SELECT string_agg(coalesce(threat, 'nan'), ', ' ORDER BY rk) FROM names),
+       'CRITICAL', 'Malware AV', 'Isolate Host' FROM inputs WHERE m > 0
+"""
