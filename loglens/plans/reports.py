@@ -16,6 +16,7 @@ from loglens.operators import dns as D
 from loglens.operators import firewall as FW
 from loglens.operators import malware as M
 from loglens.operators import scoring as S
+from loglens.operators import sketches
 from loglens.operators import timeline as T
 from loglens.operators import windowing as W
 from loglens.sources.tables import AUTH, DNS, FIREWALL, MALWARE, Logs, empty, read_logs, read_table
@@ -201,3 +202,13 @@ def attack_signals(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def kpi_summary(spark: SparkSession, log_dir: str) -> DataFrame:
     return S.kpi_summary(read_logs(spark, log_dir))
+
+
+# approximate
+
+def approx_external_ip_count(spark: SparkSession, log_dir: str) -> DataFrame:
+    return sketches.approx_external_ip_count(_t(spark, log_dir, FIREWALL))
+
+
+def approx_top_domains(spark: SparkSession, log_dir: str) -> DataFrame:
+    return sketches.approx_top_domains(_t(spark, log_dir, DNS))
