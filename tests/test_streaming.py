@@ -107,3 +107,44 @@ def test_last_window(spark, drained):
     log_dir, runs, _ = drained
     batch = windowing.last_window(read_logs(spark, log_dir).fw, 60).select("log_id", "ts")
     assert _rows(monitors.read_last_window(spark, runs["window"], 60)) == _rows(batch)
+
+
+def test_log_ingest_restart(spark):
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    from loglens.plans import ingest as batch_ingest
+    from loglens.streaming import ingest
+
+    log_dir = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    table = pq.read_table(os.path.join(log_dir, "upload_lines.parquet"))
+    names = sorted(set(table.column("file_name").to_pylist()))
+    groups = [names[i::3] for i in range(3)]  # every upload stays whole inside one arriving file
+    dest = f"{work_root(spark)}/stream-uploads-{os.getpid()}"
+    os.makedirs(dest)
+
+    def arrive(i):
+        part = table.filter(pc.is_in(table.column("file_name"), value_set=pa.array(groups[i])))
+        pq.write_table(part, os.path.join(dest, f"part-{i}.parquet"))
+
+    run = StreamRun.fresh(spark, "test-ingest")
+    arrive(0)
+    ingest.start_log_ingest(spark, dest, run, max_files_per_trigger=1)
+    arrive(1)
+    arrive(2)
+    ingest.start_log_ingest(spark, dest, run, max_files_per_trigger=1)
+    assert _rows(ingest.read_log_ingest(spark, run)) == _rows(batch_ingest.union_log_files(spark, log_dir))
+    quarantined = spark.read.parquet(run.out("quarantine")).select("file_name", "reason")
+    assert _rows(quarantined) == _rows(batch_ingest.reject_bad_files(spark, log_dir))
+
+
+def test_dashboard_matches_snapshot(spark, feed, drained):
+    from loglens.plans import snapshot
+    from loglens.streaming import ingest
+
+    log_dir, folders = feed
+    run = StreamRun.fresh(spark, "test-dashboard")
+    ingest.start_dashboard(spark, folders, run, max_files_per_trigger=2)
+    live = ingest.read_dashboard(spark, run).drop("panels").first()
+    batch = snapshot.security_snapshot(spark, log_dir).first()
+    assert tuple(live) == tuple(batch)
