@@ -50,15 +50,18 @@ def malware_profile(mal: DataFrame, max_distinct: int = 30, max_columns: int = 3
     """Value counts of the first ``max_columns`` text columns (table order) having at
     most ``max_distinct`` distinct non-null values.
 
-    A first pass estimates each text column's distinct count with HyperLogLog++
-    (one row comes back). Columns whose estimate is far above the limit (paths,
+    A first pass estimates each text column's distinct count with a HyperLogLog
+    sketch (one row comes back). Columns whose estimate is far above the limit (paths,
     host names) cannot qualify and are never grouped; the remaining few are
     unpivoted to (column, value) pairs and counted exactly, and the exact distinct
     counts decide which columns qualify.
     """
     text_cols = [f.name for f in mal.schema.fields if isinstance(f.dataType, StringType)]
-    estimates = mal.agg(*[F.approx_count_distinct(c, 0.01).alias(c) for c in text_cols]).first() if text_cols else {}
-    # HLL++ is practically exact at these cardinalities; the margin absorbs the rest.
+    estimates = mal.agg(*[
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, 12)), F.lit(0)).alias(c) for c in text_cols
+    ]).first() if text_cols else {}
+    # the sketch is practically exact at these cardinalities; the margin absorbs the
+    # rest, including the empty string, which the sketch does not count
     candidates = [c for c in text_cols if estimates[c] <= 4 * max_distinct + 16]
     if not candidates:
         return mal.sparkSession.createDataFrame([], "column_name STRING, value STRING, alerts BIGINT")

@@ -22,7 +22,7 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BUCKETS = 1024
+BUCKETS = 8192
 KEY_TIME = "_key_time"
 KEY_ID = "_key_id"
 
@@ -41,44 +41,59 @@ class Boundary:
 
 def key_columns(df: DataFrame, id_col: str) -> DataFrame:
     micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ts"))
-    return df.withColumn(KEY_TIME, micros.cast("decimal(20,0)")).withColumn(KEY_ID, F.col(id_col).cast("decimal(20,0)"))
+    return df.withColumn(KEY_TIME, micros.cast("bigint")).withColumn(KEY_ID, F.col(id_col).cast("bigint"))
 
 
-def _lit(v: int) -> Column:
-    return F.lit(v).cast("decimal(20,0)")
+def _bucket(name: str, lo: int, hi: int, width: int) -> Column:
+    """Bucket of ``col`` within [lo, hi]. Exact long arithmetic while the range
+    fits; beyond that a double, which is still monotone in ``col``, and only
+    monotonicity matters: each bucket is reported with its true min and max."""
+    if hi - lo < 2**62:
+        return F.expr(f"(`{name}` - ({lo})) div ({width})")
+    return F.floor((F.col(name).cast("double") - F.lit(float(lo))) / F.lit(float(width))).cast("bigint")
 
 
-def _refine(keyed: DataFrame, base: Column, col: str, targets: dict[int, list[int]]) -> dict[int, tuple[int, int, int, int]]:
-    """For each target rank (0-based, among rows matching ``base``) with a known
-    starting range, narrow ``col`` to the single value holding that rank.
+@dataclass
+class _Target:
+    key: str            # the column being narrowed: time, or id at a fixed time
+    at_time: object     # for the id phase: the time value, or None for rows without a time
+    lo: int
+    hi: int
+    below: int
+
+
+def _scope(t: _Target) -> Column:
+    if t.key == KEY_TIME:
+        return F.col(KEY_TIME).isNotNull()
+    if t.at_time is None:
+        return F.col(KEY_TIME).isNull()
+    return F.col(KEY_TIME) == F.lit(t.at_time)
+
 
-    ``targets`` maps rank -> [lo, hi, below]; returns rank -> (value, below,
-    copies, id_if_single) where id_if_single is the common id when all rows at
-    the value share one id, else None.
-    """
-    state = {q: list(v) for q, v in targets.items()}
-    done: dict[int, tuple[int, int, int, int]] = {}
+def _refine(keyed: DataFrame, targets: dict[int, _Target]) -> dict[int, Boundary]:
+    """Narrows every target rank to one (time, id) key, all targets in the same
+    rounds. A round is one aggregation returning at most ``BUCKETS`` rows per
+    distinct range."""
+    state = dict(targets)
+    done: dict[int, Boundary] = {}
     while state:
-        ranges = {}
-        for q, (lo, hi, below) in state.items():
-            width = max(1, -(-(hi - lo + 1) // BUCKETS))
-            ranges.setdefault((lo, hi, width), []).append(q)
+        ranges: dict[tuple, list[int]] = {}
+        for q, t in state.items():
+            ranges.setdefault((t.key, t.at_time, t.lo, t.hi), []).append(q)
         keys = list(ranges)
-        cases = []
-        for j, (lo, hi, width) in enumerate(keys):
-            inside = (F.col(col) >= _lit(lo)) & (F.col(col) <= _lit(hi))
-            bucket = F.floor((F.col(col) - _lit(lo)) / _lit(width)).cast("long")
-            cases.append(F.when(inside, F.struct(F.lit(j).alias("r"), bucket.alias("b"))))
-        any_inside = None
-        for lo, hi, _ in keys:
-            c = (F.col(col) >= _lit(lo)) & (F.col(col) <= _lit(hi))
-            any_inside = c if any_inside is None else (any_inside | c)
+        cases, inside_any = [], None
+        for j, (key, _, lo, hi) in enumerate(keys):
+            first = state[ranges[keys[j]][0]]
+            width = max(1, -(-(hi - lo + 1) // BUCKETS))
+            inside = _scope(first) & F.col(key).between(lo, hi)
+            cases.append(F.when(inside, F.struct(F.lit(j).alias("r"), _bucket(key, lo, hi, width).alias("b"))))
+            inside_any = inside if inside_any is None else (inside_any | inside)
         hist = (
-            keyed.filter(base & any_inside)
-            .select(F.explode(F.filter(F.array(*cases), lambda x: x.isNotNull())).alias("rb"), col, KEY_ID)
+            keyed.filter(inside_any)
+            .select(F.explode(F.filter(F.array(*cases), lambda x: x.isNotNull())).alias("rb"), KEY_TIME, KEY_ID)
             .groupBy("rb.r", "rb.b")
-            .agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi"),
-                 F.min(KEY_ID).alias("id_lo"), F.max(KEY_ID).alias("id_hi"))
+            .agg(F.count(F.lit(1)).alias("n"), F.min(KEY_TIME).alias("t_lo"), F.max(KEY_TIME).alias("t_hi"),
+                 F.min(KEY_ID).alias("i_lo"), F.max(KEY_ID).alias("i_hi"))
             .collect()
         )
         per_range: dict[int, list] = {}
@@ -88,15 +103,17 @@ def _refine(keyed: DataFrame, base: Column, col: str, targets: dict[int, list[in
         for j, key in enumerate(keys):
             buckets = sorted(per_range.get(j, []), key=lambda r: r["b"])
             for q in ranges[key]:
-                below = state[q][2]
+                t = state[q]
+                below = t.below
                 for row in buckets:
                     if q < below + row["n"]:
-                        lo, hi = int(row["lo"]), int(row["hi"])
-                        if lo == hi:
-                            single = int(row["id_lo"]) if row["id_lo"] == row["id_hi"] else None
-                            done[q] = (lo, below, row["n"], single)
+                        time_value = row["t_lo"] if t.key == KEY_TIME else t.at_time
+                        if t.key == KEY_TIME and row["t_lo"] != row["t_hi"]:
+                            next_state[q] = _Target(KEY_TIME, None, row["t_lo"], row["t_hi"], below)
+                        elif row["i_lo"] != row["i_hi"]:
+                            next_state[q] = _Target(KEY_ID, time_value, row["i_lo"], row["i_hi"], below)
                         else:
-                            next_state[q] = [lo, hi, below]
+                            done[q] = Boundary(time_value, row["i_lo"], below, row["n"])
                         break
                     below += row["n"]
                 else:
@@ -105,52 +122,42 @@ def _refine(keyed: DataFrame, base: Column, col: str, targets: dict[int, list[in
     return done
 
 
-def locate(df: DataFrame, id_col: str, ranks: list[int]) -> dict[int, Boundary]:
-    """The boundary key for each 0-based rank in (ts, null last; id) order."""
+def key_stats(df: DataFrame, id_col: str):
+    """One row: n, rows with a time, time range and id range of rows without one."""
     keyed = key_columns(df, id_col)
-    stats = keyed.agg(
+    return keyed.agg(
         F.count(F.lit(1)).alias("n"), F.count(KEY_TIME).alias("timed"),
         F.min(KEY_TIME).alias("t_lo"), F.max(KEY_TIME).alias("t_hi"),
         F.min(F.when(F.col(KEY_TIME).isNull(), F.col(KEY_ID))).alias("u_lo"),
         F.max(F.when(F.col(KEY_TIME).isNull(), F.col(KEY_ID))).alias("u_hi"),
     ).first()
+
+
+def locate(df: DataFrame, id_col: str, ranks: list[int], stats=None) -> dict[int, Boundary]:
+    """The boundary key for each 0-based rank in (ts, null last; id) order;
+    ``stats`` is ``key_stats(df, id_col)`` when the caller already has it."""
+    stats = stats or key_stats(df, id_col)
     timed = stats["timed"]
-    out: dict[int, Boundary] = {}
-    in_time = {q: [int(stats["t_lo"]), int(stats["t_hi"]), 0] for q in ranks if q < timed}
-    by_time = _refine(keyed, F.col(KEY_TIME).isNotNull(), KEY_TIME, in_time) if in_time else {}
-    need_id: dict[int, tuple[int, int, int]] = {}
-    for q, (t, below, copies, single) in by_time.items():
-        if single is not None:
-            out[q] = Boundary(t, single, below, copies)
+    targets = {}
+    for q in ranks:
+        if q < timed:
+            targets[q] = _Target(KEY_TIME, None, stats["t_lo"], stats["t_hi"], 0)
         else:
-            need_id[q] = (t, below, copies)
-    # ranks inside one time value: refine on the id among the rows at that time
-    for t in {t for t, _, _ in need_id.values()}:
-        qs = {q: v for q, v in need_id.items() if v[0] == t}
-        at_t = F.col(KEY_TIME) == _lit(t)
-        ids = keyed.filter(at_t).agg(F.min(KEY_ID).alias("lo"), F.max(KEY_ID).alias("hi")).first()
-        found = _refine(keyed, at_t, KEY_ID, {q: [int(ids["lo"]), int(ids["hi"]), b] for q, (_, b, _) in qs.items()})
-        for q, (i, below, copies, _) in found.items():
-            out[q] = Boundary(t, i, below, copies)
-    untimed = {q: [int(stats["u_lo"]), int(stats["u_hi"]), timed] for q in ranks if q >= timed}
-    if untimed:
-        found = _refine(keyed, F.col(KEY_TIME).isNull(), KEY_ID, untimed)
-        for q, (i, below, copies, _) in found.items():
-            out[q] = Boundary(None, i, below, copies)
-    return out
+            targets[q] = _Target(KEY_ID, None, stats["u_lo"], stats["u_hi"], timed)
+    return _refine(key_columns(df, id_col), targets)
 
 
 def before(b: Boundary) -> Column:
     """Rows strictly before the boundary key (needs the key columns)."""
     t, i = F.col(KEY_TIME), F.col(KEY_ID)
     if b.time is None:
-        return t.isNotNull() | (i < _lit(b.id))
-    return (t < _lit(b.time)) | ((t == _lit(b.time)) & (i < _lit(b.id)))
+        return t.isNotNull() | (i < F.lit(b.id))
+    return (t < F.lit(b.time)) | ((t == F.lit(b.time)) & (i < F.lit(b.id)))
 
 
 def at(b: Boundary) -> Column:
-    t = F.col(KEY_TIME).isNull() if b.time is None else (F.col(KEY_TIME) == _lit(b.time))
-    return t & (F.col(KEY_ID) == _lit(b.id))
+    t = F.col(KEY_TIME).isNull() if b.time is None else (F.col(KEY_TIME) == F.lit(b.time))
+    return t & (F.col(KEY_ID) == F.lit(b.id))
 
 
 def prefix_length(n: int, fraction: Fraction) -> int:
@@ -163,11 +170,11 @@ def chronological_prefix(df: DataFrame, id_col: str, fraction: Fraction | float
     order, all columns. Copies at the boundary are taken as many times as the
     prefix needs; they are identical rows, so any of them will do."""
     fraction = Fraction(fraction).limit_denominator(1_000_000)
-    n = df.count()
-    k = prefix_length(n, fraction)
+    stats = key_stats(df, id_col)
+    k = prefix_length(stats["n"], fraction)
     if k == 0:
         return df.filter(F.lit(False))
-    b = locate(df, id_col, [k - 1])[k - 1]
+    b = locate(df, id_col, [k - 1], stats)[k - 1]
     keyed = key_columns(df, id_col)
     head = keyed.filter(before(b)).select(*df.columns)
     take = k - b.below

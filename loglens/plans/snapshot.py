@@ -21,17 +21,22 @@ from loglens.session import new_run_dir
 from loglens.sources.tables import Logs, read_logs
 
 DEFAULT_LOOKBACK_MINUTES = 1440
-PARALLEL_PANELS = 4
+PARALLEL_PANELS = 8
 
 
 def windowed_copy(logs: Logs, minutes: int | None, run_dir: str) -> Logs:
     """Writes the lookback of each log under ``run_dir/window`` and reads it back."""
     spark = logs.fw.sparkSession
-    out = {}
-    for name, df in windowing.last_window_logs(logs, minutes).tables().items():
+    windowed = windowing.last_window_logs(logs, minutes).tables()
+
+    def write(name: str) -> str:
         path = f"{run_dir}/window/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        out[name] = spark.read.parquet(path)
+        windowed[name].write.mode("errorifexists").parquet(path)
+        return path
+
+    with ThreadPoolExecutor(max_workers=len(windowed)) as pool:
+        paths = dict(zip(windowed, pool.map(write, windowed)))
+    out = {name: spark.read.parquet(path) for name, path in paths.items()}
     return Logs(out["fw_log"], out["auth_log"], out["dns_log"], out["malware_alert"])
 
 

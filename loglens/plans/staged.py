@@ -50,11 +50,12 @@ def replay_stages(df: DataFrame, id_col: str, steps: tuple[Fraction, ...] = REPL
     boundary key are copies of one record that enter over several steps; one
     representative per (key, step) carries the number of copies that step adds.
     """
-    n = df.count()
+    stats = prefix.key_stats(df, id_col)
+    n = stats["n"]
     sizes = [prefix.prefix_length(n, s) for s in steps]
     if n == 0:
         return df.withColumn(scoring.STAGE, F.lit(None).cast("int")).withColumn(scoring.WEIGHT, F.lit(0).cast("bigint"))
-    found = prefix.locate(df, id_col, sorted({k - 1 for k in sizes}))
+    found = prefix.locate(df, id_col, sorted({k - 1 for k in sizes}), stats)
     bounds = [found[k - 1] for k in sizes]
     keyed = prefix.key_columns(df, id_col)
 
