@@ -136,3 +136,22 @@ SELECT min(ts) AS min_ts, max(ts) AS max_ts,
          AS total_minutes
 FROM t
 """
+
+LOOKBACK_WINDOWS_SQL = r"""
+WITH t AS (SELECT ts FROM fw_log UNION ALL SELECT ts FROM auth_log
+           UNION ALL SELECT ts FROM dns_log UNION ALL SELECT ts FROM malware_alert),
+b AS (SELECT min(ts) AS mn,
+             coalesce(greatest(1.0, (epoch_us(max(ts)) - epoch_us(min(ts))) / 60000000.0), 1.0)::DOUBLE AS span
+      FROM t),
+c AS (SELECT r.i, CAST(floor(r.i * span / 15.0) AS BIGINT) AS minutes FROM b, range(1, 15) AS r(i)
+      WHERE mn IS NOT NULL),
+d AS (SELECT minutes, min(i) AS i FROM c WHERE minutes > 0 GROUP BY minutes),
+l AS (SELECT 'Last ' || concat_ws(' ',
+               CASE WHEN minutes // 1440 > 0 THEN (minutes // 1440) || 'd' END,
+               CASE WHEN (minutes % 1440) // 60 > 0 THEN ((minutes % 1440) // 60) || 'h' END,
+               CASE WHEN minutes % 60 > 0 OR minutes < 60 THEN (minutes % 60) || 'm' END) AS label,
+             minutes, CAST(row_number() OVER (ORDER BY i) AS INTEGER) AS ordinal
+      FROM d)
+SELECT label, minutes, ordinal FROM l
+UNION ALL SELECT 'Full', NULL::BIGINT, CAST((SELECT count(*) FROM l) + 1 AS INTEGER)
+"""

@@ -121,3 +121,69 @@ def replay_threat_score(spark: SparkSession, log_dir: str) -> DataFrame:
 def chronological_prefix(spark: SparkSession, log_dir: str, fraction: float = 0.8) -> DataFrame:
     """The earliest 80% of the firewall log in event-time order."""
     return prefix.chronological_prefix(read_table(spark, log_dir, FIREWALL), "log_id", Fraction(fraction).limit_denominator(1000))
+
+
+def _grouped_score_sql(inputs: str, key_cols: str, extra: str = "") -> str:
+    """Score per group over views fw_g, auth_g, dns_g, mal_g (each with key g) and
+    keys(g, ...); ``inputs`` defines those views as CTEs."""
+    same = "x.g IS NOT DISTINCT FROM k.g"
+    return inputs + rf"""
+, m AS (
+  SELECT k.*,
+    (SELECT count(DISTINCT src_ip) FROM fw_g x WHERE {same} AND src_ip IS NOT NULL
+       AND NOT regexp_matches(src_ip, '^(10|127|192\.168|172\.(1[6-9]|2[0-9]|3[01]))\.')) AS e,
+    (SELECT count(*) FROM (SELECT src_ip FROM auth_g x WHERE {same} AND src_ip IS NOT NULL
+       AND regexp_matches(action, 'fail|denied', 'i') GROUP BY src_ip HAVING count(*) >= 5)) AS b,
+    (SELECT CASE WHEN count(*) = 0 THEN 0.0 ELSE
+       count(*) FILTER (WHERE regexp_matches(action, 'fail|denied', 'i'))::DOUBLE / count(*) * 100.0 END
+     FROM auth_g x WHERE {same}) AS p,
+    (SELECT greatest(
+       count(*) FILTER (WHERE domain IN ('phish.bad-actor.ru', 'malware-c2.net', 'evil-corp.xyz',
+                                         'trojan-download.pw', 'botnet-cmd.cn')),
+       count(*) FILTER (WHERE regexp_matches(domain, '\.(ru|cn|xyz|pw|tk|ml|ga|cf)$', 'i')))
+     FROM dns_g x WHERE {same}) AS s,
+    (SELECT count(*) FROM mal_g x WHERE {same}) AS mw,
+    (SELECT count(*) FROM fw_g x WHERE {same}) + (SELECT count(*) FROM auth_g x WHERE {same})
+      + (SELECT count(*) FROM dns_g x WHERE {same}) + (SELECT count(*) FROM mal_g x WHERE {same}) AS total_events
+  FROM keys k),
+scored AS (
+  SELECT *, least(100, CASE WHEN e > 0 THEN least(30, 10 * e) ELSE 0 END
+                       + CASE WHEN b > 0 THEN least(35, 15 * b) ELSE 0 END
+                       + CASE WHEN p > 35 THEN 20 ELSE 0 END
+                       + CASE WHEN s > 0 THEN least(25, 10 * s) ELSE 0 END
+                       + CASE WHEN mw > 0 THEN least(40, 20 * mw) ELSE 0 END)::INTEGER AS score
+  FROM m)
+SELECT {key_cols}, score,
+       CASE WHEN score >= 70 THEN 'CRITICAL' WHEN score >= 40 THEN 'HIGH'
+            WHEN score >= 15 THEN 'ELEVATED' ELSE 'NORMAL' END AS level{extra}
+FROM scored
+"""
+
+
+def _windowed(table: str) -> str:
+    return (f"SELECT k.g, x.* FROM keys k JOIN {table} x ON k.minutes IS NULL "
+            f"OR x.ts >= (SELECT max(ts) FROM {table}) - to_minutes(k.minutes)")
+
+
+THREAT_SCORE_BY_LOOKBACK_SQL = _grouped_score_sql(
+    "WITH lookbacks AS (" + windowing.LOOKBACK_WINDOWS_SQL + "), "
+    "keys AS (SELECT label AS g, label, minutes FROM lookbacks), "
+    f"fw_g AS ({_windowed('fw_log')}), auth_g AS ({_windowed('auth_log')}), "
+    f"dns_g AS ({_windowed('dns_log')}), mal_g AS ({_windowed('malware_alert')})",
+    "label, minutes",
+)
+
+
+def _prefix(table: str, id_col: str) -> str:
+    return (f"SELECT k.g, x.* FROM keys k JOIN (SELECT *, row_number() OVER (ORDER BY ts ASC NULLS LAST, {id_col}) "
+            f"AS rn, count(*) OVER () AS n FROM {table}) x "
+            f"ON x.rn <= CASE WHEN x.n = 0 THEN 0 ELSE greatest(1, x.n * k.g // 50) END")
+
+
+REPLAY_THREAT_SCORE_SQL = _grouped_score_sql(
+    "WITH keys AS (SELECT r.g FROM range(40, 51) AS r(g)), "
+    f"fw_g AS ({_prefix('fw_log', 'log_id')}), auth_g AS ({_prefix('auth_log', 'log_id')}), "
+    f"dns_g AS ({_prefix('dns_log', 'log_id')}), mal_g AS ({_prefix('malware_alert', 'alert_id')})",
+    "(g / 50.0)::DOUBLE AS progress",
+    extra=", total_events::BIGINT AS total_events",
+)

@@ -48,6 +48,9 @@ CASES = {
     "threat_score_as_shipped": (reports.threat_score_as_shipped, scoring.THREAT_SCORE_AS_SHIPPED_SQL),
     "kpi_summary": (reports.kpi_summary, scoring.KPI_SUMMARY_SQL),
     "attack_signals": (reports.attack_signals, scoring.ATTACK_SIGNALS_SQL),
+    "lookback_windows": (reports.lookback_windows, windowing.LOOKBACK_WINDOWS_SQL),
+    "threat_score_by_lookback": (staged.threat_score_by_lookback, staged.THREAT_SCORE_BY_LOOKBACK_SQL),
+    "replay_threat_score": (staged.replay_threat_score, staged.REPLAY_THREAT_SCORE_SQL),
 }
 
 
