@@ -1,13 +1,16 @@
 """Time scope of an analysis: the lookback filter, the overall time span, the
 lookback choices the data supports, and row counts before and after the lookback.
 
-Each table anchors its lookback at its own newest event. The anchor is a scalar
-subquery (``DataFrame.scalar()``): Spark computes the one maximum first and then
-filters with it, so there is no join and nothing grows with the data.
+Each table anchors its lookback at its own newest event. That maximum is
+computed first (one aggregation over the time column, a single value back) and
+the filter then compares with a literal, so the Parquet reader receives it as a
+pushed filter and skips row groups whose times lie entirely before the cutoff.
+There is no join, and nothing is broadcast.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,10 +24,22 @@ LOOKBACK_STEPS = 15
 FULL = "Full"
 
 
+def ntz_literal(value: dt.datetime | None) -> Column:
+    """A TIMESTAMP_NTZ literal, built from text so no time zone is involved."""
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def newest_time(df: DataFrame) -> dt.datetime | None:
+    """The table's newest event time (None when it has none)."""
+    return df.agg(F.max("ts")).first()[0]
+
+
 def lookback_cutoff(df: DataFrame, minutes: int) -> Column:
-    """``max(ts) - minutes`` of ``df`` itself, as a scalar-subquery Column."""
-    newest = df.agg(F.max("ts")).scalar()
-    return newest - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(int(minutes)))
+    """``max(ts) - minutes`` of ``df`` itself, as a literal."""
+    newest = newest_time(df)
+    return ntz_literal(None if newest is None else newest - dt.timedelta(minutes=int(minutes)))
 
 
 def last_window(df: DataFrame, minutes: int | None) -> DataFrame:

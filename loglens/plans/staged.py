@@ -29,7 +29,7 @@ def score_by_lookback(logs: Logs) -> DataFrame:
     def tag(_name: str, df: DataFrame) -> DataFrame:
         # age in minutes behind the table's own newest event; windows are nested,
         # so the row's stage is the smallest window that still holds it
-        newest = df.agg(F.max("ts")).scalar()
+        newest = windowing.ntz_literal(windowing.newest_time(df))
         age_us = F.timestamp_diff("MICROSECOND", F.col("ts"), newest)
         stage = F.lit(len(windows))
         for j in reversed(range(len(windows))):
