@@ -50,3 +50,12 @@ def parse_event_time(raw: Column) -> Column:
 def parse_port(raw: Column) -> Column:
     """The integer a port text writes, also as ``443.0``; other text gives null."""
     return F.when(raw.rlike(r"^-?\d+(\.0)?\z"), F.regexp_extract(raw, r"^(-?\d+)", 1).try_cast("int"))
+
+
+def ntz_micros(ts: Column) -> Column:
+    """Microseconds from 1970-01-01 00:00:00 to a TIMESTAMP_NTZ value, computed
+    from its wall-clock parts, so the session time zone never enters."""
+    day = F.unix_date(ts.cast("date")).cast("bigint") * F.lit(86_400_000_000)
+    clock = (F.hour(ts).cast("bigint") * F.lit(3_600_000_000) + F.minute(ts).cast("bigint") * F.lit(60_000_000))
+    seconds = (F.date_part(F.lit("SECOND"), ts) * F.lit(1_000_000)).cast("bigint")
+    return day + clock + seconds

@@ -16,12 +16,15 @@ them. Several prefix lengths are located in the same rounds.
 
 from __future__ import annotations
 
+import datetime as dt
 from dataclasses import dataclass
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.times import ntz_micros
+
 BUCKETS = 8192
 KEY_TIME = "_key_time"
 KEY_ID = "_key_id"
@@ -40,8 +43,7 @@ class Boundary:
 
 
 def key_columns(df: DataFrame, id_col: str) -> DataFrame:
-    micros = F.timestamp_diff("MICROSECOND", F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"), F.col("ts"))
-    return df.withColumn(KEY_TIME, micros.cast("bigint")).withColumn(KEY_ID, F.col(id_col).cast("bigint"))
+    return df.withColumn(KEY_TIME, ntz_micros(F.col("ts"))).withColumn(KEY_ID, F.col(id_col).cast("bigint"))
 
 
 def _bucket(name: str, lo: int, hi: int, width: int) -> Column:
@@ -62,6 +64,16 @@ class _Target:
     below: int
 
 
+def _prune(t: _Target, lo: int, hi: int) -> Column:
+    """The same range on the raw ``ts`` column, which the Parquet reader can use
+    to skip row groups."""
+    if t.key == KEY_TIME:
+        return F.col("ts").between(time_literal(lo), time_literal(hi))
+    if t.at_time is None:
+        return F.col("ts").isNull()
+    return F.col("ts") == time_literal(t.at_time)
+
+
 def _scope(t: _Target) -> Column:
     if t.key == KEY_TIME:
         return F.col(KEY_TIME).isNotNull()
@@ -70,10 +82,11 @@ def _scope(t: _Target) -> Column:
     return F.col(KEY_TIME) == F.lit(t.at_time)
 
 
-def _refine(keyed: DataFrame, targets: dict[int, _Target]) -> dict[int, Boundary]:
+def _refine(keyed: DataFrame, targets: dict[int, _Target], missed: set | None = None) -> dict[int, Boundary]:
     """Narrows every target rank to one (time, id) key, all targets in the same
     rounds. A round is one aggregation returning at most ``BUCKETS`` rows per
-    distinct range."""
+    distinct range. A target whose rank is not inside its starting range is
+    added to ``missed`` (when given) instead of failing."""
     state = dict(targets)
     done: dict[int, Boundary] = {}
     while state:
@@ -85,7 +98,7 @@ def _refine(keyed: DataFrame, targets: dict[int, _Target]) -> dict[int, Boundary
         for j, (key, _, lo, hi) in enumerate(keys):
             first = state[ranges[keys[j]][0]]
             width = max(1, -(-(hi - lo + 1) // BUCKETS))
-            inside = _scope(first) & F.col(key).between(lo, hi)
+            inside = _prune(first, lo, hi) & _scope(first) & F.col(key).between(lo, hi)
             cases.append(F.when(inside, F.struct(F.lit(j).alias("r"), _bucket(key, lo, hi, width).alias("b"))))
             inside_any = inside if inside_any is None else (inside_any | inside)
         hist = (
@@ -117,7 +130,9 @@ def _refine(keyed: DataFrame, targets: dict[int, _Target]) -> dict[int, Boundary
                         break
                     below += row["n"]
                 else:
-                    raise RuntimeError("rank outside the counted rows; the input changed while it was read")
+                    if missed is None:
+                        raise RuntimeError("rank outside the counted rows; the input changed while it was read")
+                    missed.add(q)
         state = next_state
     return done
 
@@ -133,31 +148,68 @@ def key_stats(df: DataFrame, id_col: str):
     ).first()
 
 
+ACCURACY = 10_000
+
+
+def _brackets(keyed: DataFrame, ranks: list[int], timed: int, t_lo: int, t_hi: int) -> dict[int, _Target]:
+    """Starting ranges from approximate quantiles, widened by three times the
+    sketch's rank error, with the exact count of rows below each range."""
+    margin = 3.0 / ACCURACY
+    probes = sorted({min(1.0, max(0.0, q / timed + d)) for q in ranks for d in (-margin, margin)})
+    values = keyed.filter(F.col(KEY_TIME).isNotNull()).agg(
+        F.percentile_approx(KEY_TIME, probes, ACCURACY).alias("v")).first()["v"]
+    at = dict(zip(probes, values))
+    ranges = {}
+    for q in ranks:
+        lo = t_lo if q / timed - margin <= 0 else at[max(0.0, q / timed - margin)]
+        hi = t_hi if q / timed + margin >= 1 else at[min(1.0, q / timed + margin)]
+        ranges[q] = (int(lo), int(hi))
+    below = keyed.agg(*[F.count_if(F.col(KEY_TIME) < F.lit(lo)).alias(f"b{q}") for q, (lo, _) in ranges.items()]).first()
+    return {q: _Target(KEY_TIME, None, lo, hi, below[f"b{q}"]) for q, (lo, hi) in ranges.items()}
+
+
 def locate(df: DataFrame, id_col: str, ranks: list[int], stats=None) -> dict[int, Boundary]:
     """The boundary key for each 0-based rank in (ts, null last; id) order;
-    ``stats`` is ``key_stats(df, id_col)`` when the caller already has it."""
+    ``stats`` is ``key_stats(df, id_col)`` when the caller already has it.
+
+    Timed ranks start from a bracket around their approximate quantile; a rank
+    the bracket misses (never expected, but possible in principle) is searched
+    again from the full time range, so the answer is always exact."""
     stats = stats or key_stats(df, id_col)
+    keyed = key_columns(df, id_col)
     timed = stats["timed"]
-    targets = {}
+    in_time = [q for q in ranks if q < timed]
+    targets = _brackets(keyed, in_time, timed, stats["t_lo"], stats["t_hi"]) if in_time else {}
     for q in ranks:
-        if q < timed:
-            targets[q] = _Target(KEY_TIME, None, stats["t_lo"], stats["t_hi"], 0)
-        else:
+        if q >= timed:
             targets[q] = _Target(KEY_ID, None, stats["u_lo"], stats["u_hi"], timed)
-    return _refine(key_columns(df, id_col), targets)
+    missed: set[int] = set()
+    found = _refine(keyed, targets, missed)
+    if missed:
+        retry = {q: _Target(KEY_TIME, None, stats["t_lo"], stats["t_hi"], 0) for q in missed}
+        found.update(_refine(keyed, retry))
+    return found
 
 
-def before(b: Boundary) -> Column:
-    """Rows strictly before the boundary key (needs the key columns)."""
-    t, i = F.col(KEY_TIME), F.col(KEY_ID)
+def time_literal(micros: int) -> Column:
+    """TIMESTAMP_NTZ literal for microseconds since 1970-01-01 00:00:00."""
+    value = dt.datetime(1970, 1, 1) + dt.timedelta(microseconds=micros)
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
+def before(b: Boundary, id_col: str) -> Column:
+    """Rows strictly before the boundary key, compared on the table's own ``ts``
+    and id columns against literals (so the comparison is cheap and pushable)."""
+    t, i = F.col("ts"), F.col(id_col)
     if b.time is None:
         return t.isNotNull() | (i < F.lit(b.id))
-    return (t < F.lit(b.time)) | ((t == F.lit(b.time)) & (i < F.lit(b.id)))
+    bt = time_literal(b.time)
+    return t.isNotNull() & ((t < bt) | ((t == bt) & (i < F.lit(b.id))))
 
 
-def at(b: Boundary) -> Column:
-    t = F.col(KEY_TIME).isNull() if b.time is None else (F.col(KEY_TIME) == F.lit(b.time))
-    return t & (F.col(KEY_ID) == F.lit(b.id))
+def at(b: Boundary, id_col: str) -> Column:
+    t = F.col("ts").isNull() if b.time is None else (F.col("ts") == time_literal(b.time))
+    return t & (F.col(id_col) == F.lit(b.id))
 
 
 def prefix_length(n: int, fraction: Fraction) -> int:
@@ -175,10 +227,9 @@ def chronological_prefix(df: DataFrame, id_col: str, fraction: Fraction | float
     if k == 0:
         return df.filter(F.lit(False))
     b = locate(df, id_col, [k - 1], stats)[k - 1]
-    keyed = key_columns(df, id_col)
-    head = keyed.filter(before(b)).select(*df.columns)
+    head = df.filter(before(b, id_col))
     take = k - b.below
-    one = keyed.filter(at(b)).limit(1).select(*df.columns).withColumn("_one", F.lit(0))
+    one = df.filter(at(b, id_col)).limit(1).withColumn("_one", F.lit(0))
     # ``take`` copies of the boundary row: a distributed range joined to that one row
     spark = df.sparkSession
     copies = spark.range(0, take, 1, max(1, take // 1_000_000)).select(F.lit(0).alias("_one"))

@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from loglens.functions.times import ntz_micros
 from loglens.sources.tables import Logs
 
 
@@ -30,7 +31,7 @@ TIMELINE_SOURCES = (("Firewall", "fw"), ("Auth", "auth"), ("DNS", "dns"))
 
 def bucket_index(ts: Column, minutes: int) -> Column:
     """Whole buckets of ``minutes`` since the epoch (floor, so earlier times are negative)."""
-    return F.floor(F.timestamp_diff("MICROSECOND", epoch(), ts) / F.lit(minutes * 60_000_000)).cast("bigint")
+    return F.floor(ntz_micros(ts) / F.lit(minutes * 60_000_000)).cast("bigint")
 
 
 def bucket_start(index: Column, minutes: int) -> Column:

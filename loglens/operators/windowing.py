@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from loglens.functions.formats import lookback_label
+from loglens.functions.times import ntz_micros
 from loglens.sources.tables import SOURCE_NAMES, Logs
 
 LOOKBACK_STEPS = 15
@@ -84,7 +85,7 @@ def time_bounds(logs: Logs) -> DataFrame:
         [df.agg(F.min("ts").alias("lo"), F.max("ts").alias("hi")) for df in logs.tables().values()],
     )
     bounds = per_table.agg(F.min("lo").alias("min_ts"), F.max("hi").alias("max_ts"))
-    span = F.timestamp_diff("MICROSECOND", F.col("min_ts"), F.col("max_ts")) / F.lit(60_000_000.0)
+    span = (ntz_micros(F.col("max_ts")) - ntz_micros(F.col("min_ts"))) / F.lit(60_000_000.0)
     return bounds.withColumn("total_minutes", F.coalesce(F.greatest(F.lit(1.0), span), F.lit(1.0)))
 
 

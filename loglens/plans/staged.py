@@ -8,13 +8,16 @@ stages instead of once per stage.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from fractions import Fraction
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from loglens.functions.times import ntz_micros
 from loglens.operators import prefix, scoring, windowing
-from loglens.sources.tables import FIREWALL, ID_COLUMNS, Logs, read_logs, read_table
+from loglens.sources.tables import AUTH, DNS, FIREWALL, ID_COLUMNS, MALWARE, Logs, read_logs, read_table
 
 REPLAY_STEPS = tuple(Fraction(k, 50) for k in range(40, 51))
 
@@ -30,7 +33,7 @@ def score_by_lookback(logs: Logs) -> DataFrame:
         # age in minutes behind the table's own newest event; windows are nested,
         # so the row's stage is the smallest window that still holds it
         newest = windowing.ntz_literal(windowing.newest_time(df))
-        age_us = F.timestamp_diff("MICROSECOND", F.col("ts"), newest)
+        age_us = ntz_micros(newest) - ntz_micros(F.col("ts"))
         stage = F.lit(len(windows))
         for j in reversed(range(len(windows))):
             stage = F.when(age_us <= F.lit(windows[j] * 60_000_000), F.lit(j)).otherwise(stage)
@@ -57,24 +60,22 @@ def replay_stages(df: DataFrame, id_col: str, steps: tuple[Fraction, ...] = REPL
         return df.withColumn(scoring.STAGE, F.lit(None).cast("int")).withColumn(scoring.WEIGHT, F.lit(0).cast("bigint"))
     found = prefix.locate(df, id_col, sorted({k - 1 for k in sizes}), stats)
     bounds = [found[k - 1] for k in sizes]
-    keyed = prefix.key_columns(df, id_col)
 
     distinct = list({(b.time, b.id): b for b in bounds}.values())
-    on_boundary = None
-    for b in distinct:
-        c = prefix.at(b)
-        on_boundary = c if on_boundary is None else (on_boundary | c)
+    on_boundary = reduce(lambda a, b: a | b, [prefix.at(b, id_col) for b in distinct])
 
     stage = F.lit(None).cast("int")
     for j in reversed(range(len(steps))):
-        stage = F.when(prefix.before(bounds[j]), F.lit(j)).otherwise(stage)
-    regular = (keyed.filter(~on_boundary).withColumn(scoring.STAGE, stage)
+        stage = F.when(prefix.before(bounds[j], id_col), F.lit(j)).otherwise(stage)
+    regular = (df.filter(~on_boundary).withColumn(scoring.STAGE, stage)
                .withColumn(scoring.WEIGHT, F.lit(1).cast("bigint")))
 
     def order(b):
         return (1 if b.time is None else 0, b.time or 0, b.id)
 
-    increments = []  # (boundary index, stage, added copies)
+    # one representative row per boundary key (its copies are identical), entering
+    # at each step with the number of copies that step adds
+    increments = []
     for i, b in enumerate(distinct):
         prev = 0
         for j, bj in enumerate(bounds):
@@ -87,12 +88,11 @@ def replay_stages(df: DataFrame, id_col: str, steps: tuple[Fraction, ...] = REPL
             if included > prev:
                 increments.append((i, j, included - prev))
             prev = max(prev, included)
-    spark = df.sparkSession
-    inc = spark.createDataFrame(increments, "_b INT, stage INT, weight BIGINT")
+    inc = df.sparkSession.createDataFrame(increments, "_b INT, stage INT, weight BIGINT")
     which = F.lit(None).cast("int")
     for i, b in reversed(list(enumerate(distinct))):
-        which = F.when(prefix.at(b), F.lit(i)).otherwise(which)
-    reps = keyed.filter(on_boundary).withColumn("_b", which).dropDuplicates(["_b"])
+        which = F.when(prefix.at(b, id_col), F.lit(i)).otherwise(which)
+    reps = df.filter(on_boundary).withColumn("_b", which).dropDuplicates(["_b"])
     boundary = reps.join(F.broadcast(inc), "_b").drop("_b")  # at most steps x steps rows
     cols = [*df.columns, scoring.STAGE, scoring.WEIGHT]
     return regular.select(*cols).unionByName(boundary.select(*cols))
@@ -100,7 +100,11 @@ def replay_stages(df: DataFrame, id_col: str, steps: tuple[Fraction, ...] = REPL
 
 def replay_score(logs: Logs, steps: tuple[Fraction, ...] = REPLAY_STEPS) -> DataFrame:
     """progress, score, level, total_events for each replay step."""
-    staged = logs.map(lambda name, df: replay_stages(df, ID_COLUMNS[name], steps))
+    # the four boundary searches are independent chains of small jobs: run them side by side
+    tables = logs.tables()
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        done = dict(zip(tables, pool.map(lambda n: replay_stages(tables[n], ID_COLUMNS[n], steps), tables)))
+    staged = Logs(done[FIREWALL], done[AUTH], done[DNS], done[MALWARE])
     frame = scoring.with_score(scoring.stage_metrics(staged, len(steps)))
     spark = logs.fw.sparkSession
     progress = spark.createDataFrame([(j, float(s)) for j, s in enumerate(steps)], "stage INT, progress DOUBLE")

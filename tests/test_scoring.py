@@ -190,3 +190,16 @@ def test_score_plan_stays_in_jvm(spark, sf001):
     scan = firewall.external_ips(fw)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<src_ip:string>" in scan
     assert F is not None
+
+
+def test_prefix_survives_a_bad_bracket(spark, sf001, monkeypatch):
+    # a bracket that misses every rank must fall back to the full search
+    fw = read_logs(spark, sf001).fw
+    expected = sorted(r.log_id for r in prefix.chronological_prefix(fw, "log_id", Fraction(4, 5)).collect())
+
+    def wrong(keyed, ranks, timed, t_lo, t_hi):
+        return {q: prefix._Target(prefix.KEY_TIME, None, t_lo, t_lo, 0) for q in ranks}
+
+    monkeypatch.setattr(prefix, "_brackets", wrong)
+    got = sorted(r.log_id for r in prefix.chronological_prefix(fw, "log_id", Fraction(4, 5)).collect())
+    assert got == expected
