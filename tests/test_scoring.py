@@ -203,3 +203,11 @@ def test_prefix_survives_a_bad_bracket(spark, sf001, monkeypatch):
     monkeypatch.setattr(prefix, "_brackets", wrong)
     got = sorted(r.log_id for r in prefix.chronological_prefix(fw, "log_id", Fraction(4, 5)).collect())
     assert got == expected
+
+
+def test_search_patterns(spark):
+    logs = make_logs(spark, dns_rows=["a.C2.example", "phish.test", "other.org", None])
+    assert dns.search_dns(logs.dns, "c2|phish").count() == 2
+    assert dns.search_dns(logs.dns, "").count() == 4
+    with pytest.raises(ValueError, match="invalid search pattern"):
+        dns.search_dns(logs.dns, "([unclosed")
