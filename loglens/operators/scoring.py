@@ -359,3 +359,18 @@ UNION ALL SELECT 4, 'Suspicious DNS Queries', s || ' queries to malicious/suspic
 UNION ALL SELECT 5, 'Malware Detected', (SELECT string_agg(coalesce(threat, 'nan'), ', ' ORDER BY rk) FROM names),
        'CRITICAL', 'Malware AV', 'Isolate Host' FROM inputs WHERE m > 0
 """
+
+STREAM_THREAT_SCORE_SQL = _SCORE_INPUTS_SQL.format(ip="true") + r"""
+SELECT score.score,
+       CASE WHEN score.score >= 70 THEN 'CRITICAL' WHEN score.score >= 40 THEN 'HIGH'
+            WHEN score.score >= 15 THEN 'ELEVATED' ELSE 'NORMAL' END AS level,
+       ((SELECT count(*) FROM fw_log) + (SELECT count(*) FROM auth_log) + (SELECT count(*) FROM dns_log)
+         + (SELECT count(*) FROM malware_alert))::BIGINT AS total_events,
+       (SELECT count(*) FILTER (WHERE regexp_matches(action, 'block|deny|drop|reject', 'i')) FROM fw_log)::BIGINT
+         AS blocked,
+       (SELECT count(*) FILTER (WHERE regexp_matches(action, 'fail|denied', 'i')) FROM auth_log)::BIGINT
+         AS failed_logins,
+       inputs.p::DOUBLE AS fail_pct, inputs.m::BIGINT AS malware_hits, inputs.s::BIGINT AS suspicious_dns,
+       inputs.b::BIGINT AS brute_force_ips, inputs.e::BIGINT AS external_ips
+FROM score, inputs
+"""

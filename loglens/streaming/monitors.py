@@ -278,3 +278,29 @@ def stream_last_window(spark: SparkSession, log_dir: str, minutes: int = 60) ->
     run = StreamRun.fresh(spark, "stream_last_window")
     start_last_window(spark, table_glob(log_dir, FIREWALL), run)
     return read_last_window(spark, run, minutes)
+
+
+# DuckDB statements for the final result of each stream once its input is drained.
+STREAM_EVENT_TIMELINE_SQL = r"""
+WITH s AS (SELECT 'Firewall' AS source, ts FROM fw_log UNION ALL SELECT 'Auth', ts FROM auth_log
+           UNION ALL SELECT 'DNS', ts FROM dns_log)
+SELECT source, make_timestamp(CAST(floor(epoch_us(ts) / 300000000) AS BIGINT) * 300000000)::TIMESTAMP AS bucket,
+       CAST(count(*) AS BIGINT) AS events
+FROM s WHERE ts IS NOT NULL GROUP BY ALL
+"""
+
+STREAM_BRUTE_FORCE_ALERTS_SQL = r"""
+SELECT src_ip, CAST(count(*) AS BIGINT) AS failures FROM auth_log
+WHERE src_ip IS NOT NULL AND regexp_matches(action, 'fail|denied', 'i')
+GROUP BY src_ip HAVING count(*) >= 5
+"""
+
+STREAM_SUSPICIOUS_DNS_SQL = r"""
+SELECT * FROM dns_log
+WHERE domain IN ('phish.bad-actor.ru', 'malware-c2.net', 'evil-corp.xyz', 'trojan-download.pw', 'botnet-cmd.cn')
+   OR regexp_matches(domain, '\.(ru|cn|xyz|pw|tk|ml|ga|cf)$', 'i')
+"""
+
+STREAM_LAST_WINDOW_SQL = r"""
+SELECT log_id, ts FROM fw_log WHERE ts >= (SELECT max(ts) FROM fw_log) - INTERVAL 60 MINUTE
+"""
