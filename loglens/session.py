@@ -11,6 +11,9 @@ from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
+# work folders made for local sessions without the setting, per application
+_LOCAL_ROOTS: dict[str, str] = {}
+
 
 def build_session(app_name: str = "loglens", master: str | None = None) -> SparkSession:
     """A session with the settings the jobs are written for: AQE on (coalescing,
@@ -32,23 +35,20 @@ def work_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
     On a cluster this must be set to a folder every executor can reach. Only a
-    local-mode session without the setting gets a fresh temporary folder, which is
-    then recorded in the session so later calls agree.
+    local-mode session without the setting gets a fresh temporary folder, which
+    is remembered for the application so later calls agree.
     """
-    root = spark.conf.get(CHECKPOINT_CONF, None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_ROOTS.get(sc.applicationId) or sc.getCheckpointDir()
     if not root:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 f"set {CHECKPOINT_CONF} to a shared folder; loglens writes job outputs, "
                 "stream checkpoints and lineage cuts there"
             )
-        root = tempfile.mkdtemp(prefix="loglens-")
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/rdd")
+        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="loglens-"))
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
 
 
