@@ -42,14 +42,15 @@ STAGE = "stage"
 WEIGHT = "weight"
 NO_SIGNALS = "No active threat signals"
 
-# Score rules: ordinal, factor name, cap, points per unit.
-FACTOR_RULES = (
-    (1, "external_ips", 30, 10),
-    (2, "brute_force", 35, 15),
-    (3, "password_spray", 20, 20),
-    (4, "suspicious_dns", 25, 10),
-    (5, "malware", 40, 20),
-)
+# Score rules: factor name -> (cap, points per unit). The password-spray rule
+# scores its cap once the failure rate is above the threshold.
+FACTOR_POINTS = {
+    "external_ips": (30, 10),
+    "brute_force": (35, 15),
+    "password_spray": (20, 20),
+    "suspicious_dns": (25, 10),
+    "malware": (40, 20),
+}
 
 
 def single_stage(logs: Logs) -> Logs:
@@ -151,21 +152,23 @@ def with_score(metrics: DataFrame, ip_rules: bool = True, rules: Rules = DEFAULT
     e, b, p = F.col("external_ips"), F.col("brute_force_ips"), F.col("fail_pct")
     s, mw = F.col("suspicious_dns"), F.col("malware_rows")
 
-    def pts(n: Column, cap: int, per: int) -> Column:
+    def pts(n: Column, factor_name: str) -> Column:
+        cap, per = FACTOR_POINTS[factor_name]
         return F.least(F.lit(cap), n * F.lit(per)).cast("int")
 
     def factor(ordinal, name, fires, points, description):
         return F.when(fires, F.struct(F.lit(ordinal).alias("ordinal"), F.lit(name).alias("factor"),
                                       points.alias("points"), description.alias("description")))
 
-    p1, p2, p4, p5 = pts(e, 30, 10), pts(b, 35, 15), pts(s, 25, 10), pts(mw, 40, 20)
+    p1, p2, p4, p5 = pts(e, "external_ips"), pts(b, "brute_force"), pts(s, "suspicious_dns"), pts(mw, "malware")
+    p3 = FACTOR_POINTS["password_spray"][0]
     factors = F.filter(F.array(
         factor(1, "external_ips", F.lit(ip_rules) & (e > 0), p1,
                F.concat(F.lit("External IPs on firewall (+"), p1.cast("string"), F.lit(")"))),
         factor(2, "brute_force", F.lit(ip_rules) & (b > 0), p2,
                F.concat(F.lit("Brute-force IPs ("), count_text(b), F.lit(") (+"), p2.cast("string"), F.lit(")"))),
-        factor(3, "password_spray", p > F.lit(rules.spray_threshold), F.lit(20),
-               F.concat(F.lit("High Auth Failure Rate ("), one_decimal(p), F.lit("%) (+20)"))),
+        factor(3, "password_spray", p > F.lit(rules.spray_threshold), F.lit(p3),
+               F.concat(F.lit("High Auth Failure Rate ("), one_decimal(p), F.lit(f"%) (+{p3})"))),
         factor(4, "suspicious_dns", s > 0, p4,
                F.concat(F.lit("Suspicious DNS queries ("), count_text(s), F.lit(") (+"), p4.cast("string"), F.lit(")"))),
         factor(5, "malware", mw > 0, p5,
