@@ -22,6 +22,7 @@ from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import TimestampNTZType
 
 from loglens.functions.times import ntz_micros
 
@@ -229,12 +230,20 @@ def chronological_prefix(df: DataFrame, id_col: str, fraction: Fraction | float
     b = locate(df, id_col, [k - 1], stats)[k - 1]
     head = df.filter(before(b, id_col))
     take = k - b.below
-    one = df.filter(at(b, id_col)).limit(1).withColumn("_one", F.lit(0))
-    # ``take`` copies of the boundary row: a distributed range joined to that one row
-    spark = df.sparkSession
-    copies = spark.range(0, take, 1, max(1, take // 1_000_000)).select(F.lit(0).alias("_one"))
-    tail = copies.join(F.broadcast(one), "_one").select(*df.columns)
-    return head.unionByName(tail)
+    # ``take`` copies of the boundary record: its one row comes back as literals and
+    # a distributed range repeats it, so no task holds more than a slice of copies
+    row = df.filter(at(b, id_col)).limit(1).first()
+    copies = df.sparkSession.range(0, take, 1, max(1, take // 1_000_000)).select(
+        *[_literal(row[f.name], f.dataType).alias(f.name) for f in df.schema.fields])
+    return head.unionByName(copies)
+
+
+def _literal(value, data_type) -> Column:
+    if value is None:
+        return F.lit(None).cast(data_type)
+    if isinstance(data_type, TimestampNTZType):
+        return F.lit(value.isoformat(sep=" ")).cast(data_type)
+    return F.lit(value).cast(data_type)
 
 
 CHRONOLOGICAL_PREFIX_SQL = r"""
