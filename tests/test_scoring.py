@@ -6,7 +6,6 @@ import os
 from fractions import Fraction
 
 import pytest
-from pyspark.sql import functions as F
 
 from loglens.operators import auth, dns, firewall, prefix, scoring, windowing
 from loglens.plans import staged
@@ -189,7 +188,6 @@ def test_score_plan_stays_in_jvm(spark, sf001):
     fw = read_logs(spark, sf001).fw
     scan = firewall.external_ips(fw)._jdf.queryExecution().executedPlan().toString()
     assert "ReadSchema: struct<src_ip:string>" in scan
-    assert F is not None
 
 
 def test_prefix_survives_a_bad_bracket(spark, sf001, monkeypatch):
