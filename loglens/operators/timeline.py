@@ -18,13 +18,13 @@ from pyspark.sql import functions as F
 from loglens.functions.times import ntz_micros
 from loglens.sources.tables import Logs
 
+CHUNK = 4096
 
 
 def epoch() -> Column:
     """1970-01-01 00:00:00 as TIMESTAMP_NTZ; independent of the session time zone."""
     return F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")
 
-CHUNK = 4096
 
 TIMELINE_SOURCES = (("Firewall", "fw"), ("Auth", "auth"), ("DNS", "dns"))
 

@@ -27,15 +27,15 @@ PARALLEL_PANELS = 8
 def windowed_copy(logs: Logs, minutes: int | None, run_dir: str) -> Logs:
     """Writes the lookback of each log under ``run_dir/window`` and reads it back."""
     spark = logs.fw.sparkSession
-    windowed = windowing.last_window_logs(logs, minutes).tables()
+    tables = logs.tables()
 
     def write(name: str) -> str:
         path = f"{run_dir}/window/{name}"
-        windowed[name].write.mode("errorifexists").parquet(path)
+        windowing.last_window(tables[name], minutes).write.mode("errorifexists").parquet(path)
         return path
 
-    with ThreadPoolExecutor(max_workers=len(windowed)) as pool:
-        paths = dict(zip(windowed, pool.map(write, windowed)))
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        paths = dict(zip(tables, pool.map(write, tables)))
     out = {name: spark.read.parquet(path) for name, path in paths.items()}
     return Logs(out["fw_log"], out["auth_log"], out["dns_log"], out["malware_alert"])
 
