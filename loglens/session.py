@@ -3,24 +3,29 @@ folder where jobs write their outputs, checkpoints and lineage cuts."""
 
 from __future__ import annotations
 
-import tempfile
 import time
 import uuid
 
 from pyspark.sql import SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
+WAREHOUSE_CONF = "spark.sql.warehouse.dir"
 
-# work folders made for local sessions without the setting, per application
-_LOCAL_ROOTS: dict[str, str] = {}
 
-
-def build_session(app_name: str = "loglens", master: str | None = None) -> SparkSession:
+def build_session(
+    app_name: str = "loglens", master: str | None = None, work_dir: str | None = None
+) -> SparkSession:
     """A session with the settings the jobs are written for: AQE on (coalescing,
-    skew-join splitting), UTC session zone, no web UI."""
+    skew-join splitting), UTC session zone, no web UI.
+
+    ``work_dir`` is the folder for job outputs and checkpoints. On a cluster it
+    must be on storage that every executor reaches.
+    """
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
+    if work_dir:
+        builder = builder.config(CHECKPOINT_CONF, work_dir)
     return (
         builder.config("spark.sql.adaptive.enabled", "true")
         .config("spark.sql.adaptive.coalescePartitions.enabled", "true")
@@ -32,21 +37,12 @@ def build_session(app_name: str = "loglens", master: str | None = None) -> Spark
 
 
 def work_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
-
-    On a cluster this must be set to a folder every executor can reach. Only a
-    local-mode session without the setting gets a fresh temporary folder, which
-    is remembered for the application so later calls agree.
-    """
+    """The shared folder named by ``spark.checkpoint.dir``, else a folder inside
+    the session's warehouse, which driver and executors share as well."""
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or _LOCAL_ROOTS.get(sc.applicationId) or sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
-        if not sc.master.startswith("local"):
-            raise RuntimeError(
-                f"set {CHECKPOINT_CONF} to a shared folder; loglens writes job outputs, "
-                "stream checkpoints and lineage cuts there"
-            )
-        root = _LOCAL_ROOTS.setdefault(sc.applicationId, tempfile.mkdtemp(prefix="loglens-"))
+        root = spark.conf.get(WAREHOUSE_CONF).rstrip("/") + "/loglens-work"
     if not sc.getCheckpointDir():
         sc.setCheckpointDir(root.rstrip("/") + "/rdd")
     return root.rstrip("/")
@@ -54,5 +50,6 @@ def work_root(spark: SparkSession) -> str:
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, never reused output folder for one run of ``job``; runs sort by time."""
-    stamp = time.strftime("%Y%m%d-%H%M%S", time.gmtime())
-    return f"{work_root(spark)}/{job}/run-{stamp}-{uuid.uuid4().hex[:8]}"
+    now = time.time_ns()
+    stamp = time.strftime("%Y%m%d-%H%M%S", time.gmtime(now // 10**9))
+    return f"{work_root(spark)}/{job}/run-{stamp}-{now % 10**9:09d}-{uuid.uuid4().hex[:8]}"
