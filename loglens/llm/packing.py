@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
@@ -26,6 +27,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -39,35 +41,79 @@ END_ID = 1
 SIZE_GROUPS = 24
 LARGE_SHARE = 8  # lengths over 1/8 of a sequence are large
 CACHED_WORDS = 400_000
+BREAK = "\0"  # between words that are normalized together
+# how the vocabulary splits normalized text
+RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
 
 
 # --- tokens ---------------------------------------------------------------------------
 
 
-@lru_cache(maxsize=2)
-def load_words(tokenizer_path: str) -> tuple[Tokenizer, dict[str, bytes]]:
-    """The tokenizer and the ids of words met so far in this worker process."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_file(tokenizer_path)
-    tokenizer.encode_special_tokens = True
-    return tokenizer, {}
+class WordEncoder:
+    """Encodes texts word by word and remembers what it has met.
+
+    The vocabulary drops white space and splits the rest into runs of letters, single
+    digits and runs of signs, each encoded by itself. So every distinct run is encoded once
+    and texts are put together from them.
+    """
 
+    def __init__(self, tokenizer_path: str):
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.tokenizer.encode_special_tokens = True
+        vocabulary = self.tokenizer.get_vocab()
+        self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
+        self.runs: dict[str, bytes] = {}
+        self.words: dict[str, bytes] = {}
+
+    def _encode_runs(self, runs: list[str]) -> None:
+        tokenize = self.tokenizer.model.tokenize  # quicker, and takes plain characters as they are
+        other = []
+        for run in runs:
+            if run.isascii() and run.isprintable():
+                self.runs[run] = array("I", [token.id for token in tokenize(run)]).tobytes()
+            else:
+                other.append(run)
+        runs = other
+        for at in range(0, len(runs), 1000):
+            part = runs[at : at + 1000]
+            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ends = np.flatnonzero(self.ends_run[ids]) + 1
+            if len(ends) == len(part):
+                packed, start = ids.tobytes(), 0
+                for run, end in zip(part, (4 * ends).tolist(), strict=True):
+                    self.runs[run] = packed[start:end]
+                    start = end
+            else:  # a run that the tokenizer splits once more
+                for run in part:
+                    own = self.tokenizer.encode(run, add_special_tokens=False).ids
+                    self.runs[run] = np.array(own, "<u4").tobytes()
+
+    def encode(self, batch: list[str]) -> Iterator[bytes]:
+        """Packed little-endian 32-bit ids of each text."""
+        split = [text.split(" ") for text in batch]
+        if len(self.words) > CACHED_WORDS:
+            self.words.clear()
+        if len(self.runs) > CACHED_WORDS:
+            self.runs.clear()
+        new = list({word for words in split for word in words if word not in self.words})
+        normal = self.tokenizer.normalizer.normalize_str
+        normalized = normal(BREAK.join(new)).split(BREAK)
+        if len(normalized) != len(new):  # texts that hold the mark itself
+            normalized = map(normal, new)
+        parts = {word: RUNS.findall(text) for word, text in zip(new, normalized, strict=True)}
+        self._encode_runs(list({run for runs in parts.values() for run in runs if run not in self.runs}))
+        for word, runs in parts.items():
+            self.words[word] = b"".join(map(self.runs.__getitem__, runs))
+        for words in split:
+            yield b"".join(map(self.words.__getitem__, words))
 
-def encode_texts(tokenizer: Tokenizer, known: dict[str, bytes], batch: list[str]) -> Iterator[bytes]:
-    """Packed little-endian 32-bit ids of each text.
 
-    The vocabulary drops white space and never joins characters across it, so each
-    distinct word is encoded once and texts are put together from their words.
-    """
-    split = [text.split() for text in batch]
-    new = list({word for words in split for word in words if word not in known})
-    if len(known) + len(new) > CACHED_WORDS:
-        known.clear()
-        new = list({word for words in split for word in words})
-    for word, encoded in zip(new, tokenizer.encode_batch(new, add_special_tokens=False), strict=True):
-        known[word] = np.array(encoded.ids, "<u4").tobytes()
-    for words in split:
-        yield b"".join(map(known.__getitem__, words))
+@lru_cache(maxsize=2)
+def load_encoder(tokenizer_path: str) -> WordEncoder:
+    """One encoder per worker process."""
+    return WordEncoder(tokenizer_path)
 
 
 def token_pieces(
@@ -86,11 +132,11 @@ def token_pieces(
     end, step = np.array([END_ID], "<u4").tobytes(), 4 * sequence_tokens
 
     def begin():
-        tokenizer, known = load_words(tokenizer_path)
+        encoder = load_encoder(tokenizer_path)
 
         def work(batch: pa.RecordBatch) -> pa.RecordBatch:
             of, number, ids = [], [], []
-            for doc, body in zip(batch.column(0).to_pylist(), encode_texts(tokenizer, known, texts(batch, 1)), strict=True):
+            for doc, body in zip(batch.column(0).to_pylist(), encoder.encode(texts(batch, 1)), strict=True):
                 body += end
                 for k, at in enumerate(range(0, len(body), step)):
                     of.append(doc)
