@@ -8,8 +8,8 @@ goes round:
 1. Sets that agree in the first elements of an order stand in the same subtree. Only such
    sets are compared. A small set is in the tree of every order that starts at one of its
    own elements: if three of four elements are shared, three in a row are shared somewhere,
-   so no link of small sets can be missed. Larger sets are in 64 trees and agree on four
-   elements; a pair at the threshold misses all of them with a chance below 1e-10.
+   so no link of small sets can be missed. Larger sets are in 32 trees; a pair right at the
+   threshold meets in none of them with a chance of about 3e-8, a closer one far less.
 2. Each subtree names one member as its centre. The centre's set is compared with the
    others in the order of the tree, so that each keeps the count of common elements from
    the branch it shares with the one before. A branch is left as soon as the elements that
@@ -35,9 +35,9 @@ from loglens.llm.batches import map_slices, record, texts
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
-SMALL_SET = 64
-SMALL_PATH, LARGE_PATH = 3, 4  # elements that members of a subtree agree on
-ORDERS = 64
+SMALL_SET = 48
+PATH = 3  # elements that members of a subtree agree on
+ORDERS = 32
 ROUNDS = 3
 PARTNERS_PER_TASK = 256
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
@@ -94,14 +94,14 @@ def tree_paths(members: np.ndarray) -> np.ndarray:
     n, keys = len(members), []
     kinds = []
     if n and 100 * SMALL_SET >= THRESHOLD_PERCENT * n:
-        kinds.append((np.arange(n), SMALL_PATH, 0))
+        kinds.append((np.arange(n), 0))
     if n >= SMALL_SET:
-        kinds.append((np.searchsorted(members, ORDER_STARTS) % n, LARGE_PATH, 1))
-    for starts, depth, kind in kinds:
+        kinds.append((np.searchsorted(members, ORDER_STARTS) % n, 1))
+    for starts, kind in kinds:
         key = np.full(len(starts), kind, np.uint64)
         if kind:
             key += np.arange(len(starts), dtype=np.uint64) * np.uint64(2)
-        for k in range(min(depth, n)):
+        for k in range(min(PATH, n)):
             key = key * FACTOR + members[(starts + k) % n]
         keys.append(mixed(key))
     return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
@@ -154,16 +154,20 @@ class Branch:
         return depth == b and int(self.shared[-1]) >= need
 
 
-def verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """The rows of ``pairs`` (``centre, member``) whose sets link."""
-    asked = pairs.select("member").union(pairs.select("centre")).distinct().withColumnRenamed("member", "_id")
-    wanted = documents.join(asked, F.col("doc_id") == F.col("_id"), "left_semi").select("doc_id", "text")
+def members_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
+    """``doc_id, members``: the sets of the documents in ``ids`` as big-endian numbers, whose
+    byte order is the order of the tree."""
+    wanted = documents.join(ids, F.col("doc_id") == F.col("origin"), "left_semi").select("doc_id", "text")
 
     def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [s.astype(">u8").tobytes() for s in shingle_sets(texts(batch, 1))]
         return record(doc_id=batch.column(0), members=pa.array(sets, pa.binary()))
 
-    sets = map_slices(wanted, "text", lambda: encode, "doc_id long, members binary").checkpoint()
+    return map_slices(wanted, "text", lambda: encode, "doc_id long, members binary")
+
+
+def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """The rows of ``pairs`` (``centre, member``) whose sets link."""
     part = F.pmod(F.xxhash64("member"), F.lit(1 << 20)).cast("long")
     sizes = pairs.groupBy("centre").agg(F.ceil(F.count("*") / PARTNERS_PER_TASK).alias("parts"))
     dealt = pairs.join(sizes, "centre").withColumn("part", part % F.col("parts"))
@@ -244,9 +248,12 @@ def near_duplicates(documents: DataFrame, work_dir: str) -> DataFrame:
         "origin", F.explode("paths").alias("path")
     )
     shared = origins.groupBy("path").agg(F.min("origin").alias("low"), F.max("origin").alias("high")).where("low < high")
-    origins.join(shared.select("path"), "path").distinct().write.parquet(f"{work_dir}/subtrees")
+    origins.join(shared.select("path"), "path").write.parquet(f"{work_dir}/subtrees")
     subtrees = spark.read.schema("path long, origin long").parquet(f"{work_dir}/subtrees")
 
+    members_of(rows, subtrees.select("origin").distinct()).write.parquet(f"{work_dir}/members")
+    stored = spark.read.schema("doc_id long, members binary").parquet(f"{work_dir}/members")
+
     label, links, tried = None, None, None
     for turn in range(ROUNDS):
         if label is None:
@@ -269,9 +276,9 @@ def near_duplicates(documents: DataFrame, work_dir: str) -> DataFrame:
             .select(F.least("centre.origin", "origin").alias("centre"), F.greatest("centre.origin", "origin").alias("member"))
             .distinct()
         )
-        pairs = (pairs if tried is None else pairs.exceptAll(tried.join(pairs, ["centre", "member"], "left_semi"))).checkpoint()
+        pairs = (pairs if tried is None else pairs.join(tried, ["centre", "member"], "left_anti")).checkpoint()
         tried = pairs if tried is None else tried.unionByName(pairs)
-        found = verify(pairs, rows).select(F.col("centre").alias("a"), F.col("member").alias("b")).checkpoint()
+        found = verify(pairs, stored).select(F.col("centre").alias("a"), F.col("member").alias("b")).checkpoint()
         links = found if links is None else links.unionByName(found)
         label = components(links)
     named = groups.join(label, F.col("origin") == F.col("id"), "left").select(
