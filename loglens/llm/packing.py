@@ -40,7 +40,7 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 SIZE_GROUPS = 24
 LARGE_SHARE = 8  # lengths over 1/8 of a sequence are large
-CACHED_WORDS = 400_000
+CACHED_WORDS = 220_000
 BREAK = "\0"  # between words that are normalized together
 # how the vocabulary splits normalized text
 RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")

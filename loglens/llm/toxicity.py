@@ -38,7 +38,7 @@ EXAMPLES = 6000  # at most so many words of clean texts are trained against
 DECAY = 0.6
 WORD_CHARS = 24  # longer words are scored in overlapping windows of this length
 CODES = 64  # 0 is any character that is no letter; 1 and 2 are the start and end of a word
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 
 # For subsequences of 3 and of 5 letters: the places of their letters after the first, and
 # their weight. Up to 2 other characters may stand in between.
