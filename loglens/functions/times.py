@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 
 ISO_PATTERN = r"^(\d{4})-(\d{2})-(\d{2})[T ](\d{2}):(\d{2}):(\d{2}(?:\.\d{1,6})?)Z?\z"
 US_PATTERN = r"^(\d{2})/(\d{2})/(\d{4}) (\d{2}):(\d{2})\z"
-# up to twelve digits: beyond that the time lies past any timestamp Spark can hold
-EPOCH_PATTERN = r"^\d{1,12}\z"
+EPOCH_PATTERN = r"^\d+\z"
+LAST_SECOND = 9_223_372_036_854  # the last one that a timestamp in microseconds can hold
 
 
 def _part(raw: Column, pattern: str, i: int, kind: str = "int") -> Column:
@@ -38,7 +38,9 @@ def parse_event_time(raw: Column) -> Column:
         _part(raw, US_PATTERN, 3), _part(raw, US_PATTERN, 1), _part(raw, US_PATTERN, 2),
         _part(raw, US_PATTERN, 4), _part(raw, US_PATTERN, 5), F.lit(0),
     )
-    epoch = F.timestamp_add("SECOND", raw.try_cast("bigint"), F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
+    seconds = raw.try_cast("bigint")
+    seconds = F.when(seconds < LAST_SECOND, seconds)
+    epoch = F.timestamp_add("SECOND", seconds, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
     return (
         # second 60 would roll over to the next minute; it is not a valid time
         F.when(raw.rlike(ISO_PATTERN) & (iso_seconds < 60), iso)

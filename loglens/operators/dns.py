@@ -31,6 +31,23 @@ def dns_by_client(dns: DataFrame) -> DataFrame:
     )
 
 
+def dns_rcode_by_client(dns: DataFrame) -> DataFrame:
+    """How many of each client's queries had no such name or failed at the server. Malware
+    that tries generated domain names gets many such answers."""
+    counted = (
+        dns.filter(F.col("src_ip").isNotNull())
+        .groupBy(F.col("src_ip").alias("client_ip"))
+        .agg(
+            F.count(F.lit(1)).alias("queries"),
+            F.count_if(F.upper("rcode") == "NXDOMAIN").alias("nxdomain"),
+            F.count_if(F.upper("rcode") == "SERVFAIL").alias("servfail"),
+        )
+    )
+    return counted.select("*", *[
+        (F.col(c) * 100.0 / F.col("queries")).alias(f"{c}_pct") for c in ("nxdomain", "servfail")
+    ])
+
+
 def top_domains(dns: DataFrame, n: int = 15, short_tlds: bool = False, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """The ``n`` most queried domains (ties by name), all of them, each flagged if
     suspicious. The flag is computed after aggregation, on ``n`` names only."""

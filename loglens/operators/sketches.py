@@ -3,27 +3,20 @@
 - ``approx_external_ip_count``: a HyperLogLog sketch (``hll_sketch_agg``), a
   fixed-size, mergeable register array per task; repeats of an address never
   change it. With 2^16 registers the standard error is about 0.4%.
-- ``approx_top_domains``: heavy hitters by a Misra-Gries summary. Each task keeps
-  at most ``counters`` domains while it streams its rows (batch by batch, as
-  Arrow batches), so memory is bounded however many distinct names there are.
-  Summaries merge by summing counts, which a ``groupBy`` does across tasks. Every
-  reduction subtracts the same amount from all counters; the total subtracted,
-  ``slack``, bounds the undercount of every domain, so ``count <= true <=
-  count + slack``, and ``slack <= N / (counters + 1)``.
+- ``approx_top_domains``: heavy hitters by a frequent-items sketch (``approx_top_k``).
+  Each task keeps at most ``tracked`` domains while it reads its rows, and sketches
+  merge, so memory is bounded however many distinct names there are.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
 
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.functions.rules import DEFAULT_RULES, Rules, is_external
 
-SUMMARY_SCHEMA = "domain STRING, n BIGINT, slack BIGINT, seen BIGINT"
-
 
 def approx_external_ip_count(fw: DataFrame, lg_registers: int = 16, rules: Rules = DEFAULT_RULES) -> DataFrame:
     """One row: an estimate of the distinct external source addresses. With the
@@ -36,40 +29,13 @@ def approx_external_ip_count(fw: DataFrame, lg_registers: int = 16, rules: Rules
         .cast("double").alias("external_ips_estimate"))
 
 
-def _summarize(counters: int):
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        summary = pd.Series(dtype="int64")
-        slack = 0
-        seen = 0
-        for batch in batches:
-            names = batch["domain"].dropna()
-            seen += len(names)
-            summary = summary.add(names.value_counts(), fill_value=0).astype("int64")
-            if len(summary) > counters:
-                cut = int(summary.nlargest(counters + 1).iloc[-1])
-                slack += cut
-                summary = summary[summary > cut] - cut
-        out = pd.DataFrame({"domain": summary.index.astype(object), "n": summary.values.astype("int64")})
-        out["slack"] = 0
-        out["seen"] = 0
-        # one row per task carries the rows it saw and its total reduction
-        totals = pd.DataFrame({"domain": [None], "n": [0], "slack": [slack], "seen": [seen]})
-        yield pd.concat([out, totals], ignore_index=True)
-    return run
-
-
-def approx_top_domains(dns: DataFrame, share: float = 0.01, counters: int = 20_000) -> DataFrame:
+def approx_top_domains(dns: DataFrame, share: float = 0.01, tracked: int = 100_000) -> DataFrame:
     """Domains queried in at least ``share`` of the non-null domain rows, with an
-    estimated count (the midpoint of the proven range). Domains below
-    ``share - 1/(counters+1)`` never appear."""
-    summaries = dns.select("domain").mapInPandas(_summarize(counters), SUMMARY_SCHEMA)
-    merged = summaries.groupBy("domain").agg(F.sum("n").alias("n"), F.sum("slack").alias("slack"),
-                                             F.sum("seen").alias("seen"))
-    totals = merged.filter(F.col("domain").isNull())
-    slack = totals.agg(F.sum("slack")).scalar()
-    seen = totals.agg(F.sum("seen")).scalar()
+    estimated count, in one pass. No more than ``1 / share`` domains can reach it."""
+    top = F.expr(f"approx_top_k(domain, {math.ceil(1 / share)}, {tracked})")
+    found = dns.filter(F.col("domain").isNotNull()).agg(top.alias("top"), F.count("domain").alias("seen"))
     return (
-        merged.filter(F.col("domain").isNotNull())
-        .filter(F.col("n") + slack >= F.lit(share) * seen)
-        .select("domain", (F.col("n") + slack / F.lit(2.0)).cast("double").alias("queries_estimate"))
+        found.select(F.explode("top").alias("top"), "seen")
+        .filter(F.col("top.count") >= F.lit(share) * F.col("seen"))
+        .select(F.col("top.item").alias("domain"), F.col("top.count").cast("double").alias("queries_estimate"))
     )

@@ -124,6 +124,10 @@ def suspicious_dns_hits(spark: SparkSession, log_dir: str) -> DataFrame:
     return D.suspicious_dns_hits(_t(spark, log_dir, DNS))
 
 
+def dns_rcode_by_client(spark: SparkSession, log_dir: str) -> DataFrame:
+    return D.dns_rcode_by_client(_t(spark, log_dir, DNS))
+
+
 def dns_by_client(spark: SparkSession, log_dir: str) -> DataFrame:
     return D.dns_by_client(_t(spark, log_dir, DNS))
 

@@ -30,7 +30,8 @@ def table_glob(log_dir: str, name: str) -> str:
 def log_stream(spark: SparkSession, source: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of one log table's rows from Parquet files at ``source`` (a folder
     or glob), read in arrival order, with the table's declared schema."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    # files count as new however much older they are than others, as in a backfill
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "36500d")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     return reader.parquet(source)

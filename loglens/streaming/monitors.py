@@ -19,13 +19,10 @@ is drained and return the result.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from loglens.functions.rules import (
     DEFAULT_RULES,
@@ -164,47 +161,38 @@ def read_threat_score(spark: SparkSession, run: StreamRun) -> DataFrame:
 
 # brute-force alerts
 
-ALERT_SCHEMA = "src_ip STRING, failures BIGINT, alert BOOLEAN"
-
-
-def _alert_once(threshold: int):
-    def step(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        failures, alerted = state.get if state.exists else (0, False)
-        for batch in batches:
-            failures += len(batch)
-        if not alerted and failures >= threshold:
-            state.update((failures, True))
-            yield pd.DataFrame({"src_ip": [key[0]], "failures": [failures], "alert": [True]})
-        else:
-            state.update((failures, alerted))
-            if alerted:
-                # an already alerted address only reports its new total
-                yield pd.DataFrame({"src_ip": [key[0]], "failures": [failures], "alert": [False]})
-    return step
+ALERT_SCHEMA = "src_ip STRING, failures BIGINT"
 
 
 def start_brute_force_alerts(spark: SparkSession, source: str, run: StreamRun, rules: Rules = DEFAULT_RULES,
                              max_files_per_trigger: int | None = None) -> None:
-    """Per-address failure counts live in checkpointed state; an address is
-    alerted once, in the batch where its failures reach the threshold."""
+    """Failures per address are counted before the shuffle and kept in checkpointed
+    state; each batch writes the addresses it touched that have reached the threshold."""
     failures = (log_stream(spark, source, AUTH, max_files_per_trigger)
                 .filter(F.col("src_ip").isNotNull() & is_failure_broad("action", rules))
-                .select("src_ip"))
-    events = failures.groupBy("src_ip").applyInPandasWithState(
-        _alert_once(rules.min_failures), ALERT_SCHEMA, "failures LONG, alerted BOOLEAN", "append",
-        GroupStateTimeout.NoTimeout,
-    )
-    writer = (events.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", run.checkpoint).option("path", run.out("alerts")))
-    run_until_drained(writer)
+                .groupBy("src_ip").agg(F.count(F.lit(1)).alias("failures")))
+    out = run.out("alerts")
+
+    def publish(touched: DataFrame, batch_id: int) -> None:
+        write_batch(touched.filter(F.col("failures") >= rules.min_failures), out, batch_id)
+
+    run_until_drained(failures.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint)
+                      .foreachBatch(publish))
 
 
 def read_brute_force_alerts(spark: SparkSession, run: StreamRun) -> DataFrame:
     """src_ip, failures: every alerted address with its latest failure total."""
-    events = spark.read.schema(ALERT_SCHEMA).parquet(run.out("alerts"))
+    events = read_batches(spark, run.out("alerts"), ALERT_SCHEMA)
     return events.groupBy("src_ip").agg(F.max("failures").alias("failures"))
 
 
+def read_alert_batches(spark: SparkSession, run: StreamRun) -> DataFrame:
+    """src_ip, batch_id, failures: the batch that raised each address's alert, and its
+    total then. Later batches only update the total."""
+    events = read_batches(spark, run.out("alerts"), ALERT_SCHEMA)
+    return events.groupBy("src_ip").agg(F.min("batch_id").alias("batch_id"), F.min("failures").alias("failures"))
+
+
 # suspicious DNS alert table
 
 def start_suspicious_dns(spark: SparkSession, source: str, run: StreamRun, rules: Rules = DEFAULT_RULES,

@@ -38,14 +38,14 @@ def test_heavy_domains(spark, scale):
 
 
 def test_heavy_domains_with_few_counters(spark, sf01):
-    # a summary far smaller than the number of names still keeps its error bound
+    # a sketch far smaller than the number of names still keeps its error bound
     from loglens.operators import sketches
     dns = read_logs(spark, sf01).dns
     exact = Counter(r.domain for r in dns.select("domain").collect() if r.domain is not None)
     n = sum(exact.values())
-    got = {r.domain: r.queries_estimate for r in sketches.approx_top_domains(dns, 0.01, counters=50).collect()}
+    got = {r.domain: r.queries_estimate for r in sketches.approx_top_domains(dns, 0.01, tracked=256).collect()}
     assert {d for d, c in exact.items() if c >= 0.01 * n} <= set(got)
-    assert all(abs(got[d] - exact[d]) <= n / 51 for d in got)
+    assert all(abs(got[d] - exact[d]) <= 3.5 * n / 256 for d in got)
 
 
 def test_snapshot_matches_panels(spark, sf001):

@@ -1,5 +1,4 @@
-"""Plan shape of every batch job: built-in expressions only (the heavy-hitter
-summary is the one pandas step), no Cartesian products, no nested-loop joins."""
+"""Plan shape of every batch job: built-in expressions only, no Cartesian products, no nested-loop joins."""
 
 import pytest
 
@@ -13,7 +12,6 @@ JOBS.update({name: getattr(ingest, name) for name in (
     "union_log_files", "read_log_folder")})
 JOBS.update({name: getattr(staged, name) for name in (
     "chronological_prefix", "threat_score_by_lookback", "replay_threat_score")})
-PANDAS_STEPS = {"approx_top_domains"}
 
 
 @pytest.mark.parametrize("name", sorted(JOBS))
@@ -25,7 +23,4 @@ def test_plan_shape(spark, sf001, name):
     assert "BroadcastNestedLoopJoin" not in plan
     python_nodes = [n for n in ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas")
                     if n in plan]
-    if name in PANDAS_STEPS:
-        assert python_nodes == ["MapInPandas"]
-    else:
-        assert python_nodes == []
+    assert python_nodes == []

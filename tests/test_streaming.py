@@ -92,9 +92,10 @@ def test_brute_force_alerts(spark, drained):
     log_dir, runs, _ = drained
     batch = auth.brute_force_ips(read_logs(spark, log_dir).auth)
     assert _rows(monitors.read_brute_force_alerts(spark, runs["alerts"])) == _rows(batch)
-    events = spark.read.parquet(runs["alerts"].out("alerts"))
-    once = events.filter("alert").groupBy("src_ip").count().filter("count > 1").count()
-    assert once == 0
+    raised = monitors.read_alert_batches(spark, runs["alerts"]).collect()
+    assert len({r.src_ip for r in raised}) == len(raised) == batch.count()
+    assert all(r.failures >= 5 for r in raised)
+    assert len({r.batch_id for r in raised}) > 1  # some only after the restart
 
 
 def test_suspicious_dns(spark, drained):
