@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.batches import map_slices, record, texts
 
-TRAINING_TEXTS = 1500  # at most so many toxic and twice as many clean texts
+TRAINING_TEXTS = 1000  # at most so many toxic and twice as many clean texts
 LANDMARKS = 320
 TOXIC_COST, CLEAN_COST = 20.0, 10.0  # of a word on the wrong side of the margin
 BIAS = -1.0  # a word unlike any landmark is clean
