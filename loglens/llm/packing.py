@@ -19,14 +19,15 @@ from __future__ import annotations
 
 import os
 import zlib
-from array import array
 from bisect import bisect_left, insort
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +41,24 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 SIZE_GROUPS = 24
 LARGE_SHARE = 8  # lengths over 1/8 of a sequence are large
-CACHED_WORDS = 220_000
+CACHED_WORDS = 100_000
+CACHED_RUNS = 340_000
 BREAK = "\0"  # between words that are normalized together
-# how the vocabulary splits normalized text
-RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+")
+# how the vocabulary splits normalized text; the mark is a run of its own
+RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}\0]+|\0")
+# a word's last signs stand alone, as they do for the vocabulary: fewer distinct words
+WORD_END = r"(\pL)([!-&(-/:-@\[-`{-~]+)\s"
 
 
 # --- tokens ---------------------------------------------------------------------------
 
 
+def joined_ids(known: dict[str, bytes], keys: list[str], indices: pa.Array) -> tuple[np.ndarray, bytes]:
+    """The ids of ``keys`` in the order of ``indices``, one after the other, and where each begins."""
+    _, offsets, packed = pa.array(map(known.__getitem__, keys), pa.large_binary()).take(indices).buffers()
+    return np.frombuffer(offsets, np.int64), packed.to_pybytes() if packed else b""
+
+
 class WordEncoder:
     """Encodes texts word by word and remembers what it has met.
 
@@ -67,18 +77,13 @@ class WordEncoder:
         self.runs: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
+    def _ids(self, text: str) -> np.ndarray:
+        return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+
     def _encode_runs(self, runs: list[str]) -> None:
-        tokenize = self.tokenizer.model.tokenize  # quicker, and takes plain characters as they are
-        other = []
-        for run in runs:
-            if run.isascii() and run.isprintable():
-                self.runs[run] = array("I", [token.id for token in tokenize(run)]).tobytes()
-            else:
-                other.append(run)
-        runs = other
         for at in range(0, len(runs), 1000):
             part = runs[at : at + 1000]
-            ids = np.array(self.tokenizer.encode(" ".join(part), add_special_tokens=False).ids, "<u4")
+            ids = self._ids(" ".join(part))
             ends = np.flatnonzero(self.ends_run[ids]) + 1
             if len(ends) == len(part):
                 packed, start = ids.tobytes(), 0
@@ -87,27 +92,38 @@ class WordEncoder:
                     start = end
             else:  # a run that the tokenizer splits once more
                 for run in part:
-                    own = self.tokenizer.encode(run, add_special_tokens=False).ids
-                    self.runs[run] = np.array(own, "<u4").tobytes()
+                    self.runs[run] = self._ids(run).tobytes()
+
+    def _encode_words(self, words: list[str]) -> None:
+        plain = [word for word in words if BREAK not in word]
+        if len(plain) < len(words):
+            self.words.update((word, self._ids(word).tobytes()) for word in words if BREAK in word)
+        normalized = self.tokenizer.normalizer.normalize_str("".join(word + BREAK for word in plain))
+        coded = pa.array(RUNS.findall(normalized), pa.large_string()).dictionary_encode()
+        runs = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.runs) > CACHED_RUNS:
+            self.runs = {run: self.runs[run] for run in runs if run in self.runs}
+        self.runs[BREAK] = b""
+        self._encode_runs([run for run in runs if run not in self.runs])
+        offsets, packed = joined_ids(self.runs, runs, coded.indices)
+        breaks = np.flatnonzero(coded.indices.to_numpy() == runs.index(BREAK)) if plain else []
+        start = 0
+        for word, end in zip(plain, offsets[breaks].tolist(), strict=True):
+            self.words[word] = packed[start:end]
+            start = end
 
     def encode(self, batch: list[str]) -> Iterator[bytes]:
         """Packed little-endian 32-bit ids of each text."""
-        split = [text.split(" ") for text in batch]
-        if len(self.words) > CACHED_WORDS:
-            self.words.clear()
-        if len(self.runs) > CACHED_WORDS:
-            self.runs.clear()
-        new = list({word for words in split for word in words if word not in self.words})
-        normal = self.tokenizer.normalizer.normalize_str
-        normalized = normal(BREAK.join(new)).split(BREAK)
-        if len(normalized) != len(new):  # texts that hold the mark itself
-            normalized = map(normal, new)
-        parts = {word: RUNS.findall(text) for word, text in zip(new, normalized, strict=True)}
-        self._encode_runs(list({run for runs in parts.values() for run in runs if run not in self.runs}))
-        for word, runs in parts.items():
-            self.words[word] = b"".join(map(self.runs.__getitem__, runs))
-        for words in split:
-            yield b"".join(map(self.words.__getitem__, words))
+        spaced = pc.replace_substring_regex(pa.array(batch, pa.large_string()), WORD_END, r"\1 \2 ")
+        split = pc.split_pattern(spaced, " ")
+        coded = split.flatten().dictionary_encode()
+        words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
+        if len(self.words) > CACHED_WORDS:  # what this batch uses is worth keeping
+            self.words = {word: self.words[word] for word in words if word in self.words}
+        self._encode_words([word for word in words if word not in self.words])
+        offsets, packed = joined_ids(self.words, words, coded.indices)
+        for start, end in pairwise(offsets[split.offsets.to_numpy()].tolist()):
+            yield packed[start:end]
 
 
 @lru_cache(maxsize=2)
