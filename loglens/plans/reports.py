@@ -14,6 +14,7 @@ from loglens.operators import attackers
 from loglens.operators import auth as A
 from loglens.operators import dns as D
 from loglens.operators import firewall as FW
+from loglens.operators import investigation as I
 from loglens.operators import malware as M
 from loglens.operators import scoring as S
 from loglens.operators import sketches
@@ -216,3 +217,25 @@ def approx_external_ip_count(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def approx_top_domains(spark: SparkSession, log_dir: str) -> DataFrame:
     return sketches.approx_top_domains(_t(spark, log_dir, DNS))
+
+
+# investigations
+
+def failed_login_bursts(spark: SparkSession, log_dir: str, minutes: int = 10) -> DataFrame:
+    return I.failed_login_bursts(_t(spark, log_dir, AUTH), minutes)
+
+
+def port_scan_sources(spark: SparkSession, log_dir: str, minutes: int = 60) -> DataFrame:
+    return I.port_scan_sources(_t(spark, log_dir, FIREWALL), minutes)
+
+
+def compromised_logins(spark: SparkSession, log_dir: str, minutes: int = 60) -> DataFrame:
+    return I.compromised_logins(_t(spark, log_dir, AUTH), minutes)
+
+
+def address_profiles(spark: SparkSession, log_dir: str) -> DataFrame:
+    return I.address_profiles(read_logs(spark, log_dir))
+
+
+def new_domains(spark: SparkSession, log_dir: str, minutes: int = DEFAULT_LOOKBACK_MINUTES) -> DataFrame:
+    return I.new_domains(_t(spark, log_dir, DNS), minutes)

@@ -52,6 +52,7 @@ def panels(w: Logs, all_alerts: DataFrame) -> dict[str, DataFrame]:
         "top_targets": firewall.top_targets(w.fw),
         "top_domains_flagged": dns.top_domains_flagged(w.dns),
         "top_queried_domains": dns.top_queried_domains(w.dns),
+        "newest_dns_queries": dns.search_dns(w.dns),
         "suspicious_dns_events": dns.suspicious_dns_events(w.dns),
         "event_timeline": timeline.event_timeline(w),
         "firewall_volume": timeline.firewall_volume(w.fw),
@@ -66,6 +67,7 @@ def panels(w: Logs, all_alerts: DataFrame) -> dict[str, DataFrame]:
         "malware_profile": malware.malware_profile(all_alerts),
         "affected_hosts": malware.affected_hosts(all_alerts),
         "alerts_by_host": malware.alerts_by_host(all_alerts),
+        "malware_details": malware.malware_details(all_alerts),
         "malware_markers": malware.malware_markers(all_alerts),
         "threat_names": malware.threat_names(all_alerts),
     }

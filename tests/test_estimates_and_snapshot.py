@@ -6,7 +6,7 @@ from collections import Counter
 
 import pytest
 
-from loglens.operators import attackers, malware, scoring, windowing
+from loglens.operators import scoring, windowing
 from loglens.plans import reports, snapshot
 from loglens.session import new_run_dir
 from loglens.sources.tables import read_logs
@@ -62,7 +62,9 @@ def test_snapshot_matches_panels(spark, sf001):
     def rows(df):
         return Counter(tuple(r) for r in df.collect())
 
-    panel = spark.read.parquet(f"{run}/panels/top_attackers")
-    assert rows(panel) == rows(attackers.top_attackers(windowed.fw, windowed.auth))
-    profile = spark.read.parquet(f"{run}/panels/malware_profile")
-    assert rows(profile) == rows(malware.malware_profile(logs.mal))
+    expected = snapshot.panels(windowed, logs.mal)
+    assert {"malware_details", "newest_dns_queries", "top_attackers"} <= set(expected)
+    for name, panel in expected.items():
+        if name != "event_timeline":  # millions of empty buckets; compared by count below
+            assert rows(spark.read.parquet(f"{run}/panels/{name}")) == rows(panel), name
+    assert spark.read.parquet(f"{run}/panels/event_timeline").count() == expected["event_timeline"].count()
