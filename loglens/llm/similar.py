@@ -14,17 +14,19 @@ goes round:
    others in the order of the tree, so that each keeps the count of common elements from
    the branch it shares with the one before. A branch is left as soon as the elements that
    remain on both sides cannot lift the similarity over the threshold.
-3. Links are merged to components, and subtrees that still hold several components get
-   other centres.
+3. Links are merged to components. In subtrees that still hold several components, for
+   instance copies that resemble one original but not each other, every two members of
+   different components are compared. Large subtrees are cut into blocks for that, and
+   each two blocks are one piece of work.
 
 Documents with equal sets are merged first. So a text with thousands of copies is one
-member, and no step lists the pairs of a group.
+member, and no step lists the pairs of a group as rows.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -38,8 +40,10 @@ THRESHOLD_PERCENT = 75
 SMALL_SET = 48
 PATH = 3  # elements that members of a subtree agree on
 ORDERS = 32
-ROUNDS = 3
 PARTNERS_PER_TASK = 256
+BLOCK_ELEMENTS = 1 << 20  # of the sets in a block; a set counts as LEAST_ELEMENTS at least
+LEAST_ELEMENTS = 1 << 10
+COLUMNS = 1 << 12  # elements counted at a time
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 ORDER_STARTS = (np.arange(ORDERS, dtype=np.uint64) * np.uint64((1 << 64) // ORDERS)).astype(np.uint64)
 ASCII_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
@@ -202,6 +206,113 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "centre long, member long")
 
 
+def linked_sets(sets: Sequence[np.ndarray], left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``sets`` of every two that link, one from ``left`` and one from ``right``.
+    A set need not link with itself."""
+    sizes = np.array([len(s) for s in sets])
+    row = np.repeat(np.arange(len(sets)), sizes)
+    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+    several = times > 1  # elements of one set alone are in no intersection
+    row, column = row[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
+    order = np.argsort(column, kind="stable")
+    row, column = row[order], column[order]
+    common = np.zeros((len(sizes[left]), len(sizes[right])), np.float32)
+    for first in range(0, int(several.sum()), COLUMNS):
+        a, b = np.searchsorted(column, (first, first + COLUMNS))
+        has = np.zeros((len(sets), int(column[b - 1]) - first + 1), np.float32)
+        has[row[a:b], column[a:b] - first] = 1
+        common += has[left] @ has[right].T
+    both = sizes[left][:, None] + sizes[right]
+    i, j = np.nonzero((100 + THRESHOLD_PERCENT) * common.astype(np.int64) >= THRESHOLD_PERCENT * both)
+    places = np.arange(len(sets))
+    return places[left][i], places[right][j]
+
+
+def joined_components(component: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs of components that connect all those whose members ``a`` and ``b`` link; at
+    most one pair for each member."""
+    apart = component[a] != component[b]
+    a, b, low = a[apart], b[apart], component.copy()
+    while True:
+        least, before = np.minimum(low[a], low[b]), low.copy()
+        np.minimum.at(low, a, least)
+        np.minimum.at(low, b, least)
+        if (low == before).all():
+            changed = low != component
+            return component[changed], low[changed]
+
+
+def join_subtrees(members: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of components that links inside subtrees connect. ``members`` has
+    ``path, origin, n_shingles, component``; every two members of different components are
+    compared.
+
+    The largest component of a subtree has blocks of its own, which are not compared with
+    each other.
+    """
+    size = F.greatest("n_shingles", F.lit(LEAST_ELEMENTS))
+    marks = [F.bit_xor(F.xxhash64("origin", F.lit(k))).alias(f"mark{k}") for k in range(2)]
+    parts = members.groupBy("path", "component").agg(F.sum(size).alias("size"), *marks)
+    trees = (
+        parts.groupBy("path")
+        .agg(
+            F.count("*").alias("parts"),
+            F.sum("size").alias("size"),
+            F.max(F.struct("size", "component")).alias("main"),
+            *(F.bit_xor(f"mark{k}").alias(f"mark{k}") for k in range(2)),
+        )
+        .where("parts > 1")
+        # subtrees with the same members are joined once
+        .groupBy("mark0", "mark1")
+        .agg(F.min(F.struct("path", "size", "main")).alias("tree"))
+        .select("tree.*")
+    )
+    whole = F.col("size") <= BLOCK_ELEMENTS
+    trees = trees.select(
+        "path",
+        F.col("main.component").alias("main"),
+        F.when(whole, 1).otherwise(F.ceil((F.col("size") - F.col("main.size")) / BLOCK_ELEMENTS)).alias("others"),
+        F.when(whole, 0).otherwise(F.ceil(F.col("main.size") / BLOCK_ELEMENTS)).alias("mains"),
+    )
+    chance, in_main = F.xxhash64("origin"), (F.col("component") == F.col("main")) & (F.col("mains") > 0)
+    block = F.when(in_main, F.col("others") + F.pmod(chance, F.col("mains"))).otherwise(F.pmod(chance, F.col("others")))
+    partners = F.when(in_main, F.col("others")).otherwise(F.col("others") + F.col("mains"))
+    rows = (
+        members.join(trees, "path")
+        .withColumn("block", block)
+        .withColumn("partner", F.explode(F.sequence(F.lit(0).cast("long"), partners - 1)))
+        .withColumn("low", F.least("block", "partner"))
+        .withColumn("high", F.greatest("block", "partner"))
+        .join(sets, F.col("origin") == F.col("doc_id"))
+        .select("path", "low", "high", "block", "component", "members")
+        .repartition("path", "low", "high")
+        .sortWithinPartitions("path", "low", "high", "block")
+    )
+
+    def compare(low: int, high: int, held: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
+        blocks, component, own = zip(*held, strict=True)
+        cut = blocks.index(high) if low < high and high in blocks else len(held)
+        left, right = (slice(cut), slice(cut, None)) if low < high else (slice(None), slice(None))
+        a, b = joined_components(np.array(component, np.int64), *linked_sets(own, left, right))
+        return record(a=a, b=b)
+
+    def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        key, held = None, []
+        for batch in batches:
+            for *at, block, component, members in zip(
+                *(batch.column(k).to_pylist() for k in range(5)), batch.column(5), strict=True
+            ):
+                if at != key:
+                    if held:
+                        yield compare(*key[1:], held)
+                    key, held = at, []
+                held.append((block, component, np.frombuffer(members.as_buffer(), ">u8").astype(np.uint64)))
+        if held:
+            yield compare(*key[1:], held)
+
+    return rows.mapInArrow(work, "a long, b long")
+
+
 def components(links: DataFrame) -> DataFrame:
     """``id, component``: the smallest id that each id of ``links`` (``a, b``) reaches.
 
@@ -245,42 +356,25 @@ def near_duplicates(documents: DataFrame, work_dir: str) -> DataFrame:
     groups = filled.groupBy("same").agg(F.min("doc_id").alias("origin"))
     # one member for each distinct set; keys that only one member has are dropped early
     origins = filled.join(groups, (filled.same == groups.same) & (F.col("doc_id") == F.col("origin"))).select(
-        "origin", F.explode("paths").alias("path")
+        "origin", "n_shingles", F.explode("paths").alias("path")
     )
     shared = origins.groupBy("path").agg(F.min("origin").alias("low"), F.max("origin").alias("high")).where("low < high")
     origins.join(shared.select("path"), "path").write.parquet(f"{work_dir}/subtrees")
-    subtrees = spark.read.schema("path long, origin long").parquet(f"{work_dir}/subtrees")
+    subtrees = spark.read.schema("path long, origin long, n_shingles long").parquet(f"{work_dir}/subtrees")
 
     members_of(rows, subtrees.select("origin").distinct()).write.parquet(f"{work_dir}/members")
     stored = spark.read.schema("doc_id long, members binary").parquet(f"{work_dir}/members")
 
-    label, links, tried = None, None, None
-    for turn in range(ROUNDS):
-        if label is None:
-            members = subtrees.withColumn("component", F.col("origin"))
-        else:
-            members = subtrees.join(label, F.col("origin") == F.col("id"), "left").select(
-                "path", "origin", F.coalesce("component", "origin").alias("component")
-            )
-        # the lowest id first, so that subtrees agree on centres; later ones by chance
-        rank = F.col("origin") if not turn else F.xxhash64("origin", "path", F.lit(turn))
-        centres = members.groupBy("path").agg(
-            F.min_by(F.struct("origin", "component"), rank).alias("centre"),
-            F.min("component").alias("low"),
-            F.max("component").alias("high"),
-        )
-        centres = centres.where("low < high").select("path", "centre")
-        pairs = (
-            members.join(centres, "path")
-            .where("component <> centre.component")
-            .select(F.least("centre.origin", "origin").alias("centre"), F.greatest("centre.origin", "origin").alias("member"))
-            .distinct()
-        )
-        pairs = (pairs if tried is None else pairs.join(tried, ["centre", "member"], "left_anti")).checkpoint()
-        tried = pairs if tried is None else tried.unionByName(pairs)
-        found = verify(pairs, stored).select(F.col("centre").alias("a"), F.col("member").alias("b")).checkpoint()
-        links = found if links is None else links.unionByName(found)
-        label = components(links)
+    # the lowest id, so that subtrees agree on centres
+    centres = subtrees.groupBy("path").agg(F.min("origin").alias("centre"))
+    pairs = subtrees.join(centres, "path").where("origin <> centre").select("centre", F.col("origin").alias("member"))
+    links = verify(pairs.distinct().checkpoint(), stored).select(F.col("centre").alias("a"), F.col("member").alias("b"))
+    label = components(links)
+    members = subtrees.join(label, F.col("origin") == F.col("id"), "left").select(
+        "path", "origin", "n_shingles", F.coalesce("component", "origin").alias("component")
+    )
+    known = label.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    label = components(known.unionByName(join_subtrees(members, stored)))
     named = groups.join(label, F.col("origin") == F.col("id"), "left").select(
         "same", F.coalesce("component", "origin").alias("component")
     )
