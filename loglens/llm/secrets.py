@@ -58,10 +58,10 @@ def known_forms(text: str) -> list[Span]:
 
 
 def is_known_identifier(word: str) -> bool:
-    """Digests, UUIDs and strings that lack either letters or digits."""
+    """Digests, UUIDs and strings without letters."""
     if HEX_ONLY.fullmatch(word) and len(word) in DIGEST_CHARS or UUID.fullmatch(word):
         return True
-    return word.isalpha() or not any(c.isalpha() for c in word) or not any(c.isdigit() for c in word)
+    return not any(c.isalpha() for c in word)
 
 
 def random_strings(text: str, encoding, taken: list[Span]) -> Iterator[Span]:
