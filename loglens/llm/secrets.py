@@ -30,11 +30,16 @@ ACCESS_KEY_CHARS = 16
 HEX = re.compile(r"[0-9a-f]{32,}")  # a greedy match starts where its run of digits starts
 KINDS = ("assign", "access", "hex", "random")
 
-RANDOM = re.compile(r"[A-Za-z0-9+/_=-]{20,}")
+# Ordinary words of up to 19 characters may have short tokens, strings with digits are rare
+# in clean text from 10 characters on.
+RUN_CHARS, KEY_CHARS = 20, 10
+RUN = re.compile(rf"[A-Za-z0-9+/_=-]{{{KEY_CHARS},}}")
 MAX_CHARS_PER_TOKEN = 2.0
 DIGEST_CHARS = {32, 40, 48, 56, 64, 96, 128}  # MD5 to SHA-512 in hexadecimal
 HEX_ONLY = re.compile(r"[0-9A-Fa-f]+")
 UUID = re.compile(r"[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}")
+PART = re.compile(rf"(?<![A-Za-z0-9]){UUID.pattern}(?![A-Za-z0-9])|[A-Za-z0-9]+")
+NUMBER = re.compile(r"[0-9]+[A-Za-z]?[0-9]*[A-Za-z]?")  # also 12e5 and 20240131T235959Z
 PLACEHOLDER = "[secret]"
 
 
@@ -64,13 +69,40 @@ def is_known_identifier(word: str) -> bool:
     return not any(c.isalpha() for c in word)
 
 
+def has_short_tokens(word: str, encoding) -> bool:
+    return len(word) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(word))
+
+
+def random_parts(run: str, encoding) -> Iterator[tuple[int, int]]:
+    """Places of random strings that signs join to words or to harmless strings. Random
+    neighbours are one string, as keys may contain signs."""
+    groups: list[list[tuple[int, int]]] = [[]]
+    for m in PART.finditer(run):
+        if is_known_identifier(m[0]) or NUMBER.fullmatch(m[0]) or not has_short_tokens(m[0], encoding):
+            groups.append([])
+        else:
+            groups[-1].append(m.span())
+    for group in groups:
+        if group and group[-1][1] - group[0][0] >= RUN_CHARS:
+            yield group[0][0], group[-1][1]
+        else:
+            yield from ((a, b) for a, b in group if b - a >= KEY_CHARS and any(c.isdigit() for c in run[a:b]))
+
+
 def random_strings(text: str, encoding, taken: list[Span]) -> Iterator[Span]:
     """Strings outside ``taken`` that the vocabulary splits into very short tokens."""
-    for m in RANDOM.finditer(text):
-        if is_known_identifier(m[0]) or any(s.start < m.end() and m.start() < s.end for s in taken):
+
+    def free(start: int, end: int) -> bool:
+        return not any(s.start < end and start < s.end for s in taken)
+
+    for m in RUN.finditer(text):
+        run, at = m[0], m.start()
+        if is_known_identifier(run) or len(run) < RUN_CHARS and not any(c.isdigit() for c in run):
             continue
-        if len(m[0]) < MAX_CHARS_PER_TOKEN * len(encoding.encode_ordinary(m[0])):
-            yield Span(m.start(), 3, m.end())
+        if len(run) >= RUN_CHARS and free(at, m.end()) and has_short_tokens(run, encoding):
+            yield Span(at, 3, m.end())
+        else:
+            yield from (Span(at + a, 3, at + b) for a, b in random_parts(run, encoding) if free(at + a, at + b))
 
 
 def find_secrets(text: str, encoding) -> list[Span]:
