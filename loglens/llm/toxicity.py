@@ -16,6 +16,7 @@ letter sequence. Scoring uses that table, which gives the same values without vi
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -39,6 +40,7 @@ DECAY = 0.6
 WORD_CHARS = 24  # longer words are scored in overlapping windows of this length
 CODES = 64  # 0 is any character that is no letter; 1 and 2 are the start and end of a word
 CACHED_WORDS = 150_000
+SPACED = re.compile(r"(?<!\S)[^\W\d_](?:\s+[^\W\d_]){2,}(?!\w)")
 
 # For subsequences of 3 and of 5 letters: the places of their letters after the first, and
 # their weight. Up to 2 other characters may stand in between.
@@ -284,7 +286,9 @@ def fit_words(bags: list[list[str]], toxic: np.ndarray, rounds: int = 4) -> Toxi
 
 
 def distinct_words(text: str) -> set[str]:
-    return set(text.lower().split())
+    """The words of a text, and each run of single letters (``i d i o t``) as one word."""
+    lower = text.lower()
+    return {*lower.split(), *("".join(run.split()) for run in SPACED.findall(lower))}
 
 
 def train_toxic_words(documents: DataFrame, labels: DataFrame, most: int = TRAINING_TEXTS) -> ToxicWords:
