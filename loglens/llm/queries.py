@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import byte_tokens, dialogues, packing, quality, secrets, shards, similar, toxicity, warc
+from loglens.llm import byte_tokens, dialogues, packing, quality, repeats, secrets, shards, similar, toxicity, warc
 from loglens.session import new_run_dir
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -88,3 +88,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
 def speaker_perspectives(spark: SparkSession, folder: str) -> DataFrame:
     """Every conversation once per speaker, with that speaker as the assistant."""
     return dialogues.rotate_perspectives(table(spark, folder, "conversations"))
+
+
+def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages that earlier documents hold, as counts and digest."""
+    cleaned = repeats.without_repeats(table(spark, folder, "documents"))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
