@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import byte_tokens, dialogues, packing, quality, repeats, secrets, shards, similar, toxicity, warc
+from loglens.llm import byte_tokens, collocations, dialogues, packing, quality, repeats, secrets, shards, similar, toxicity, warc
 from loglens.session import new_run_dir
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -94,3 +94,9 @@ def passages_removed(spark: SparkSession, folder: str) -> DataFrame:
     """Every document without the passages that earlier documents hold, as counts and digest."""
     cleaned = repeats.without_repeats(table(spark, folder, "documents"))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """Each language's 2000 phrases whose words belong together most."""
+    found = collocations.collocations(table(spark, folder, "documents"), new_run_dir(spark, "collocations"))
+    return collocations.best_collocations(found).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
