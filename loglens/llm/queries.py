@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from loglens.llm import byte_tokens, collocations, dialogues, packing, quality, repeats, secrets, shards, similar, toxicity, warc
+from loglens.llm import byte_tokens, collocations, dialogues, divergence, packing, quality, repeats, secrets, shards, similar, toxicity, warc
 from loglens.session import new_run_dir
 
 BYTE_RANKS = "byte_bpe_multi_50k.tiktoken"
@@ -100,3 +100,8 @@ def phrase_collocations(spark: SparkSession, folder: str) -> DataFrame:
     """Each language's 2000 phrases whose words belong together most."""
     found = collocations.collocations(table(spark, folder, "documents"), new_run_dir(spark, "collocations"))
     return collocations.best_collocations(found).select("lang", "rank", "phrase", "a", "l", "r", "n", "score")
+
+
+def source_divergence(spark: SparkSession, folder: str) -> DataFrame:
+    """Which sources write unlike the others of their language, and by which terms."""
+    return divergence.source_divergence(table(spark, folder, "documents"), new_run_dir(spark, "divergence"))
