@@ -34,6 +34,7 @@ TRIES = 64  # displacements tried at a time
 BROADCAST_BYTES = 64 << 20
 DENSE_BYTES = 64 << 20  # of the arrays that a task counts in
 HELD_TERMS = 500_000
+SLICE_BYTES = 8 << 20  # a term is looked up once for each source of a slice
 SOURCES_PER_TILE = 64
 MOST_TERMS = 200
 SCALE = 1_000_000_000
@@ -76,8 +77,10 @@ def perfect_hash(terms: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         tried = 0
         while True:
             some = np.arange(tried, tried + TRIES)
-            at = np.sort(place(second[group][None, :], some[:, None], size), axis=1)
-            fits = free[at].all(axis=1) & (np.diff(at, axis=1) > 0).all(axis=1)
+            at = place(second[group][None, :], some[:, None], size)
+            fits = free[at].all(axis=1)
+            if len(group) > 1:
+                fits &= (np.diff(np.sort(at, axis=1), axis=1) > 0).all(axis=1)
             if fits.any():
                 break
             tried += TRIES
@@ -148,7 +151,8 @@ def frequent_terms(rows: DataFrame, least: int) -> DataFrame:
 
 def build_shards(terms: DataFrame) -> DataFrame:
     """``lang, shard, shards, displacements, terms``: a perfect hash for every shard, with
-    its terms in the order of their numbers."""
+    its terms in the order of their numbers. ``terms`` is read three times."""
+    tasks = terms.count() // SHARD_TERMS + 1  # small tables, but each takes a while to build
     shards = terms.groupBy("lang").agg(F.ceil(F.count("*") / SHARD_TERMS).cast("int").alias("shards"))
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -173,6 +177,7 @@ def build_shards(terms: DataFrame) -> DataFrame:
     return (
         terms.join(shards, "lang").select("lang", "term", "shards")
         .mapInArrow(deal, "lang string, shard int, shards int, term string")
+        .repartition(tasks, "lang", "shard", "shards")
         .groupBy("lang", "shard", "shards").agg(F.collect_list("term").alias("terms"))
         .mapInArrow(build, "lang string, shard int, shards int, displacements binary, terms array<string>")
     )
@@ -221,7 +226,7 @@ def count_terms(rows: DataFrame, shards: DataFrame) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         dense = DenseCounts(index.value)
         for batch in batches:
-            for piece in slices(batch, 2):
+            for piece in slices(batch, 2, SLICE_BYTES):
                 words: dict[tuple[str, str], list[bytes]] = {}
                 for lang, source, text in zip(*(piece.column(k).to_pylist() for k in range(3)), strict=True):
                     if lang in index.value and text:
@@ -315,7 +320,8 @@ def source_divergence(documents: DataFrame, work_dir: str, least: int = LEAST_DO
     spark = documents.sparkSession
     lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))
     rows = documents.select(lang, source, F.col("text").cast("binary").alias("text"))
-    made = build_shards(frequent_terms(rows, least))
+    frequent_terms(rows, least).write.parquet(f"{work_dir}/terms")
+    made = build_shards(spark.read.schema("lang string, term string").parquet(f"{work_dir}/terms"))
     made.write.parquet(f"{work_dir}/shards")
     shards = spark.read.schema(made.schema).parquet(f"{work_dir}/shards")
     held = F.aggregate("terms", F.lit(0).cast("long"), lambda total, term: total + F.octet_length(term) + 8)
@@ -331,6 +337,9 @@ def source_divergence(documents: DataFrame, work_dir: str, least: int = LEAST_DO
     known = shards.groupBy("lang").agg(F.sum(F.size("terms")).alias("terms"))
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
     groups = groups.join(totals, ["lang", "source"], "left").join(known, "lang", "left").fillna(0, ["total", "terms"])
+    # as a table its size is known, so that joins hold this side and not the counts
+    groups.write.parquet(f"{work_dir}/groups")
+    groups = spark.read.schema(groups.schema).parquet(f"{work_dir}/groups")
     per_lang = groups.groupBy("lang", "terms").agg(F.sum("total").alias("total"))
     base = F.when(F.col("terms") > 0, share(F.lit(0), F.col("total"), F.col("terms"))).alias("base")
     shares = counts.join(groups, ["lang", "source"]).select(
