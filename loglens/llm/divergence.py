@@ -21,10 +21,12 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import LongType, StructField, StructType
 
-from loglens.llm.batches import record, slices
+from loglens.llm.batches import packed, record, slices
 from loglens.llm.similar import mixed
 
 LEAST_DOCUMENTS = 3
@@ -37,7 +39,6 @@ HELD_TERMS = 500_000
 SLICE_BYTES = 8 << 20  # a term is looked up once for each source of a slice
 SOURCES_PER_TILE = 64
 MOST_TERMS = 200
-SCALE = 1_000_000_000
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
 SEEDS = "term-shard-hash1", "term-place-hash2"
 # terms are runs of letters and of all characters beyond ASCII; only A-Z are lower-cased
@@ -190,7 +191,6 @@ class DenseCounts:
     def __init__(self, index: dict[str, TermIndex]):
         self.index = index
         self.arrays: dict[tuple[str, str], np.ndarray] = {}
-        self.touched: dict[tuple[str, str], list[np.ndarray]] = {}
         self.bytes = 0
 
     def add(self, group: tuple[str, str], words: list[bytes]) -> None:
@@ -199,25 +199,50 @@ class DenseCounts:
         found = slots >= 0
         if group not in self.arrays:
             self.arrays[group] = np.zeros(len(self.index[group[0]].terms), np.int64)
-            self.touched[group] = []
             self.bytes += self.arrays[group].nbytes
         self.arrays[group][slots[found]] += np.fromiter(counts.values(), np.int64, len(counts))[found]
-        self.touched[group].append(slots[found])
 
     def give(self) -> Iterator[pa.RecordBatch]:
         for (lang, source), dense in self.arrays.items():
-            slots = np.unique(np.concatenate(self.touched[lang, source]))
             index = self.index[lang]
-            shard = np.searchsorted(index.start + index.size, slots, "right")
+            filled = np.flatnonzero(index.size)
+            shards = filled[np.add.reduceat(dense, index.start[filled]) > 0]
             yield record(
-                lang=pa.array([lang] * len(slots), pa.string()), source=pa.array([source] * len(slots), pa.string()),
-                shard=shard.astype(np.int32), slot=(slots - index.start[shard]).astype(np.int32), n=dense[slots],
+                lang=pa.array([lang] * len(shards), pa.string()), source=pa.array([source] * len(shards), pa.string()),
+                shard=pa.array(shards, pa.int32()),
+                counts=pa.array([packed(dense[index.start[k] :][: index.size[k]], "<i8") for k in shards], pa.binary()),
             )
-        self.arrays, self.touched, self.bytes = {}, {}, 0
+        self.arrays, self.bytes = {}, 0
+
+
+def sum_arrays(rows: DataFrame, *keys: str) -> DataFrame:
+    """``counts`` of all rows with the same keys, added slot by slot, and their sum ``n``."""
+    own = rows.select(*keys, "counts")
+    schema = StructType([*own.schema, StructField("n", LongType())])
+
+    def batch_of(done: list[tuple]) -> pa.RecordBatch:
+        names = schema.names
+        rows = [dict(zip(names, (*key, total.tobytes(), int(total.sum())), strict=True)) for key, total in done]
+        return pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        done: list[tuple] = []
+        for batch in batches:
+            for *key, counts in zip(*(batch.column(k).to_pylist() for k in range(len(keys) + 1)), strict=True):
+                if done and key == done[-1][0]:
+                    done[-1][1][:] += np.frombuffer(counts, "<i8")
+                else:
+                    done.append((key, np.frombuffer(counts, "<i8").copy()))
+            if len(done) > 1:
+                yield batch_of(done[:-1])
+                done = done[-1:]
+        yield batch_of(done)
+
+    return own.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(add, schema)
 
 
 def count_terms(rows: DataFrame, shards: DataFrame) -> DataFrame:
-    """``lang, source, shard, slot, n``: how often each term of ``shards`` occurs in each source."""
+    """``lang, source, shard, counts``: how often each term of a shard occurs in each source."""
     held: dict[str, list[dict]] = {}
     for row in shards.toArrow().to_pylist():
         held.setdefault(row["lang"], []).append(row)
@@ -237,73 +262,83 @@ def count_terms(rows: DataFrame, shards: DataFrame) -> DataFrame:
                         yield from dense.give()
         yield from dense.give()
 
-    counts = rows.mapInArrow(count, "lang string, source string, shard int, slot int, n long")
-    return counts.groupBy("lang", "source", "shard", "slot").agg(F.sum("n").alias("n"))
+    return sum_arrays(rows.mapInArrow(count, "lang string, source string, shard int, counts binary"), "lang", "source", "shard")
 
 
-def share(count: Column, total: Column, terms: Column) -> Column:
-    """A term's smoothed share of all words, in billionths, from exact whole numbers."""
-    counted = (count + 1).cast("decimal(20,0)") * F.lit(SCALE).cast("decimal(10,0)")
-    both = (total + terms).cast("decimal(20,0)")
-    return 1 + F.call_function("div", counted, both)
+def shares(counts: np.ndarray, total: int, terms: int) -> np.ndarray:
+    """Each term's smoothed share of all words, in billionths and rounded down, plus 1. By
+    long division three digits at a time, so that no number outgrows 64 bits."""
+    rest, out, whole = counts + 1, np.zeros(len(counts), np.int64), total + terms
+    for _ in range(3):
+        rest = rest * 1000
+        out, rest = out * 1000 + rest // whole, rest % whole
+    return out + 1
 
 
-def tile_rows(groups: DataFrame, shares: DataFrame, sizes: DataFrame) -> DataFrame:
-    """The shares of every source in every shard, once for each tile of sources that they
-    are compared with: ``lang, shard, low, high, tile, source, size, base, slots, values``.
-    ``base`` is the share of all terms that ``slots`` does not name."""
-    tiles = groups.groupBy("lang").agg(F.ceil(F.count("*") / SOURCES_PER_TILE).cast("int").alias("tiles"))
-    arrays = shares.groupBy("lang", "source", "shard").agg(F.collect_list(F.struct("slot", "p")).alias("found"))
-    whole = groups.join(tiles, "lang").join(sizes, "lang").join(arrays, ["lang", "source", "shard"], "left")
-    tile = F.pmod(F.xxhash64("source"), F.col("tiles")).cast("int")
-    return (
-        whole.withColumn("tile", tile)
-        .withColumn("other", F.explode(F.expr("sequence(0, tiles - 1)")))
-        .select(
-            "lang", "shard", F.least("tile", "other").alias("low"), F.greatest("tile", "other").alias("high"), "tile",
-            "source", "size", "base", F.col("found.slot").alias("slots"), F.col("found.p").alias("values"),
-        )
-    )
+def typical_terms(p: np.ndarray, q: np.ndarray, counts: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
+    """Slots and values of the terms that a source has more often than its language: the
+    ``most`` highest values and all that equal the last of these."""
+    slots = np.flatnonzero((counts > 0) & (p > q))
+    values = (p[slots] - q[slots]) ** 2 // q[slots]
+    if len(values) > most:
+        kept = values >= np.partition(values, len(values) - most)[len(values) - most]
+        slots, values = slots[kept], values[kept]
+    return slots, values
+
+
+def compare_sources(rows: DataFrame, most: int) -> DataFrame:
+    """``lang, source, item, shard, slot, value``: for each shard, how far each source is from
+    each other one (``item``), and its typical terms (``slot``).
 
+    ``rows`` has ``lang, shard, low, high, tile, source, size, total, terms, counts``: what
+    two tiles of sources, compared with each other, have of a shard. A null source is the
+    whole language.
+    """
+    keys = ["lang", "shard", "low", "high"]
 
-def compare_tiles(rows: DataFrame) -> DataFrame:
-    """``lang, source, item, value``: how far each source is from each other source, summed
-    over one shard."""
+    def found(lang: str, shard: int, source: list, item: list, slot: list | np.ndarray, value: np.ndarray) -> pa.RecordBatch:
+        n = len(value)
+        return record(
+            lang=pa.array([lang] * n, pa.string()), source=pa.array(source, pa.string()), item=pa.array(item, pa.string()),
+            shard=pa.array([shard] * n, pa.int32()), slot=pa.array(slot, pa.int32()), value=pa.array(value, pa.int64()),
+        )
 
-    def compare(lang: str, low: int, high: int, held: list[tuple[int, str, np.ndarray]]) -> Iterator[pa.RecordBatch]:
-        tiles, names, shares = zip(*held, strict=True)
-        shares, tiles = np.stack(shares), np.array(tiles)
+    def compare(key: tuple, held: list[tuple], whole: np.ndarray | None) -> Iterator[pa.RecordBatch]:
+        lang, shard, low, high = key
+        tiles, names, counts, own = zip(*held, strict=True)
+        own, tiles = np.stack(own), np.array(tiles)
         for i in np.flatnonzero(tiles == low).tolist():
             others = np.flatnonzero(tiles == high) if low < high else np.arange(i + 1, len(names))
             if len(others):
-                q = shares[others]
-                squares = (q - shares[i]) ** 2
-                there, back = (squares // q).sum(axis=1), (squares // shares[i]).sum(axis=1)
-                own, rest = [names[i]] * len(others), [names[k] for k in others]
-                yield record(
-                    lang=pa.array([lang] * 2 * len(others), pa.string()), source=pa.array(own + rest, pa.string()),
-                    item=pa.array(rest + own, pa.string()), value=np.concatenate([there, back]),
-                )
+                q = own[others]
+                squares = (q - own[i]) ** 2
+                there, back = (squares // q).sum(axis=1), (squares // own[i]).sum(axis=1)
+                this, rest = [names[i]] * len(others), [names[k] for k in others]
+                yield found(lang, shard, this + rest, rest + this, [None] * 2 * len(others), np.concatenate([there, back]))
+            if low == high and whole is not None:
+                slots, values = typical_terms(own[i], whole, counts[i], most)
+                yield found(lang, shard, [names[i]] * len(slots), [None] * len(slots), slots, values)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, held = None, []
+        key, held, whole = None, [], None
         for batch in batches:
             for row in batch.to_pylist():
-                at = row["lang"], row["shard"], row["low"], row["high"]
+                at = tuple(row[k] for k in keys)
                 if at != key:
                     if held:
-                        yield from compare(key[0], *key[2:], held)
-                    key, held = at, []
-                own = np.full(row["size"], row["base"] or 0, np.int64)
-                if row["slots"]:
-                    own[row["slots"]] = row["values"]
-                held.append((row["tile"], row["source"], own))
+                        yield from compare(key, held, whole)
+                    key, held, whole = at, [], None
+                counts = np.frombuffer(row["counts"], "<i8") if row["counts"] else np.zeros(row["size"], np.int64)
+                own = shares(counts, row["total"], row["terms"])
+                if row["source"] is None:
+                    whole = own
+                else:
+                    held.append((row["tile"], row["source"], counts, own))
         if held:
-            yield from compare(key[0], *key[2:], held)
+            yield from compare(key, held, whole)
 
-    keys = ["lang", "shard", "low", "high"]
-    parts = rows.repartition(*keys).sortWithinPartitions(*keys)
-    return parts.mapInArrow(work, "lang string, source string, item string, value long")
+    columns = "lang string, source string, item string, shard int, slot int, value long"
+    return rows.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(work, columns)
 
 
 def source_divergence(documents: DataFrame, work_dir: str, least: int = LEAST_DOCUMENTS, most: int = MOST_TERMS) -> DataFrame:
@@ -318,50 +353,52 @@ def source_divergence(documents: DataFrame, work_dir: str, least: int = LEAST_DO
     Intermediate tables go below ``work_dir``.
     """
     spark = documents.sparkSession
+
+    def stored(name: str, made: DataFrame) -> DataFrame:
+        made.write.parquet(f"{work_dir}/{name}")
+        return spark.read.schema(made.schema).parquet(f"{work_dir}/{name}")
+
     lang, source = (F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source"))
     rows = documents.select(lang, source, F.col("text").cast("binary").alias("text"))
-    frequent_terms(rows, least).write.parquet(f"{work_dir}/terms")
-    made = build_shards(spark.read.schema("lang string, term string").parquet(f"{work_dir}/terms"))
-    made.write.parquet(f"{work_dir}/shards")
-    shards = spark.read.schema(made.schema).parquet(f"{work_dir}/shards")
+    shards = stored("shards", build_shards(stored("terms", frequent_terms(rows, least))))
     held = F.aggregate("terms", F.lit(0).cast("long"), lambda total, term: total + F.octet_length(term) + 8)
-    rounds = -(-(shards.agg(F.sum(held)).first()[0] or 0) // BROADCAST_BYTES)
-    dealt = F.pmod(F.xxhash64("lang", "shard"), F.lit(max(1, rounds)))
-    for k in range(rounds):
-        count_terms(rows, shards.where(dealt == k)).write.parquet(f"{work_dir}/counts/round={k}")
-    columns = "lang string, source string, shard int, slot int, n long"
-    counts = spark.read.schema(columns).parquet(f"{work_dir}/counts") if rounds else spark.createDataFrame([], columns)
-
-    groups = documents.select(lang, source).distinct()
-    terms = shards.select("lang", "shard", F.posexplode("terms").alias("slot", "item"))
-    known = shards.groupBy("lang").agg(F.sum(F.size("terms")).alias("terms"))
+    rounds = max(1, -(-(shards.agg(F.sum(held)).first()[0] or 0) // BROADCAST_BYTES))
+    dealt = F.pmod(F.xxhash64("lang", "shard"), F.lit(rounds))
+    counts = reduce(
+        DataFrame.unionByName,
+        [stored(f"counts-{k}", count_terms(rows, shards.where(dealt == k))) for k in range(rounds)],
+    )
+
     totals = counts.groupBy("lang", "source").agg(F.sum("n").alias("total"))
-    groups = groups.join(totals, ["lang", "source"], "left").join(known, "lang", "left").fillna(0, ["total", "terms"])
+    known = shards.groupBy("lang").agg(F.sum(F.size("terms")).alias("terms"))
+    groups = rows.select("lang", "source").distinct().join(totals, ["lang", "source"], "left").join(known, "lang", "left")
     # as a table its size is known, so that joins hold this side and not the counts
-    groups.write.parquet(f"{work_dir}/groups")
-    groups = spark.read.schema(groups.schema).parquet(f"{work_dir}/groups")
-    per_lang = groups.groupBy("lang", "terms").agg(F.sum("total").alias("total"))
-    base = F.when(F.col("terms") > 0, share(F.lit(0), F.col("total"), F.col("terms"))).alias("base")
-    shares = counts.join(groups, ["lang", "source"]).select(
-        "lang", "source", "shard", "slot", share(F.col("n"), F.col("total"), F.col("terms")).alias("p")
-    )
+    groups = stored("groups", groups.fillna(0, ["total", "terms"]))
+    tiles = groups.groupBy("lang").agg(F.ceil(F.count("*") / SOURCES_PER_TILE).cast("int").alias("tiles"))
+    sizes = shards.select("lang", "shard", F.size("terms").alias("size"))
 
-    sizes = per_lang.join(shards.select("lang", "shard", F.size("terms").alias("size")), "lang", "left").select(
-        "lang", F.coalesce("shard", F.lit(0)).alias("shard"), F.coalesce("size", F.lit(0)).alias("size")
+    # a language without terms still has pairs of sources, which do not differ
+    placed = groups.join(tiles, "lang").join(sizes, "lang", "left").fillna(0, ["shard", "size"])
+    tile = F.pmod(F.xxhash64("source"), F.col("tiles")).cast("int")
+    columns = ["lang", "shard", "low", "high", "tile", "source", "size", "total", "terms", "counts"]
+    sources = (
+        placed.join(counts.drop("n"), ["lang", "source", "shard"], "left")
+        .withColumns({"tile": tile, "other": F.explode(F.expr("sequence(0, tiles - 1)"))})
+        .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     )
-    pairs = compare_tiles(tile_rows(groups.select("lang", "source", base), shares, sizes))
-    pairs = pairs.groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
-
-    whole = (
-        counts.groupBy("lang", "shard", "slot").agg(F.sum("n").alias("n"))
-        .join(per_lang, "lang").join(terms, ["lang", "shard", "slot"])
-        .select("lang", "shard", "slot", "item", share(F.col("n"), F.col("total"), F.col("terms")).alias("q"))
+    languages = (
+        groups.groupBy("lang", "terms").agg(F.sum("total").alias("total")).join(tiles, "lang").join(sizes, "lang")
+        .join(sum_arrays(counts, "lang", "shard").drop("n"), ["lang", "shard"])
+        .withColumns({"source": F.lit(None).cast("string"), "tile": F.explode(F.expr("sequence(0, tiles - 1)"))})
+        .withColumns({"low": F.col("tile"), "high": F.col("tile")})
     )
-    higher = shares.join(whole, ["lang", "shard", "slot"]).where("p > q")
-    typical = higher.select("lang", "source", "item", F.expr("((p - q) * (p - q)) div q").alias("value"))
+    compared = stored("compared", compare_sources(sources.select(columns).unionByName(languages.select(columns)), most))
+    pairs = compared.where("slot IS NULL").groupBy("lang", "source", "item").agg(F.sum("value").alias("value"))
+    terms = shards.select("lang", "shard", F.posexplode("terms").alias("slot", "item"))
+    typical = compared.where("slot IS NOT NULL").drop("item").join(terms, ["lang", "shard", "slot"])
 
     def ranked(found: DataFrame, part: str) -> DataFrame:
         order = Window.partitionBy("lang", "source").orderBy(F.desc("value"), "item")
         return found.select("lang", "source", F.lit(part).alias("part"), "item", "value", F.row_number().over(order).alias("rank"))
 
-    return reduce(DataFrame.unionByName, [ranked(pairs, "pair"), ranked(typical, "term").where(F.col("rank") <= most)])
+    return ranked(pairs, "pair").unionByName(ranked(typical, "term").where(F.col("rank") <= most))
