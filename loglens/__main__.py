@@ -10,7 +10,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from loglens.plans import ingest, reports, snapshot, staged
+from loglens.plans import daily, events, ingest, reports, snapshot, staged, worklist
 from loglens.session import build_session
 from loglens.streaming import ingest as stream_ingest
 from loglens.streaming import monitors
@@ -18,12 +18,12 @@ from loglens.streaming import monitors
 
 def jobs() -> dict:
     found = {}
-    for module in (reports, ingest, staged, snapshot, monitors, stream_ingest):
+    for module in (reports, ingest, staged, snapshot, events, daily, worklist, monitors, stream_ingest):
         for name in dir(module):
             fn = getattr(module, name)
             code = getattr(fn, "__code__", None)
             if (callable(fn) and not name.startswith("_") and getattr(fn, "__module__", "") == module.__name__
-                    and code is not None and code.co_varnames[:2] == ("spark", "log_dir")
+                    and code is not None and code.co_varnames[:2] in (("spark", "log_dir"), ("spark", "folder"))
                     and str(fn.__annotations__.get("return")) == "DataFrame"):
                 found[name] = fn
     return found

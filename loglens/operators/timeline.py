@@ -2,10 +2,10 @@
 
 Buckets are aligned to 1970-01-01 00:00:00, closed at the start and labelled by
 it. Dense series emit every bucket between a source's first and last one with 0
-for empty buckets. One stray 1970 timestamp stretches that range over decades
-(millions of buckets), so the range is generated in chunks: one row per chunk of
-4096 buckets, spread over tasks, then exploded there. Counts are a plain
-``groupBy`` on the bucket index, joined onto the generated range.
+for empty buckets: each occupied bucket is followed by the empty ones up to the next
+occupied one, so a log is read once and nothing is joined. One stray 1970 timestamp
+stretches the range over decades (millions of buckets), so long gaps are cut into
+chunks of 4096 buckets, spread over tasks and filled there.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
 from loglens.functions.times import ntz_micros
 from loglens.sources.tables import Logs
@@ -51,26 +52,21 @@ def bucket_counts(df: DataFrame, minutes: int, keys: list[str] | None = None) ->
 def dense_counts(df: DataFrame, minutes: int, key: str = "source") -> DataFrame:
     """Dense counts per ``key`` and bucket: every bucket from that key's first to its
     last, empty ones with 0. Input: ``key`` and ``ts``. Output: key, bucket, events."""
-    counts = bucket_counts(df, minutes, [key])
-    ranges = counts.groupBy(key).agg(F.min("idx").alias("lo"), F.max("idx").alias("hi"))
+    # a row per occupied bucket reaches this window
+    following = F.lead("idx").over(Window.partitionBy(key).orderBy("idx"))
+    counts = bucket_counts(df, minutes, [key]).withColumn("last", F.coalesce(following - 1, F.col("idx")))
     # An explicit partition count: adaptive execution would otherwise coalesce the
     # few small chunk rows into one task, which would then generate every bucket.
     spread = max(8, 2 * df.sparkSession.sparkContext.defaultParallelism)
     chunks = (
-        ranges.select(key, "lo", "hi",
-                      F.explode(F.sequence(F.floor(F.col("lo") / CHUNK), F.floor(F.col("hi") / CHUNK))).alias("chunk"))
-        .repartition(spread, key, "chunk")
-    )
-    grid = chunks.select(
-        key,
-        F.explode(F.sequence(F.greatest(F.col("lo"), F.col("chunk") * CHUNK),
-                             F.least(F.col("hi"), F.col("chunk") * CHUNK + (CHUNK - 1)))).alias("idx"),
-    )
-    return (
-        grid.join(counts, [key, "idx"], "left")
-        .select(key, bucket_start(F.col("idx"), minutes).alias("bucket"),
-                F.coalesce(F.col("events"), F.lit(0)).cast("bigint").alias("events"))
+        counts.withColumn("start", F.explode(F.sequence("idx", "last", F.lit(CHUNK).cast("bigint"))))
+        .repartition(spread, key, "start")
     )
+    filled = chunks.withColumn(
+        "at", F.explode(F.sequence("start", F.least(F.col("last"), F.col("start") + (CHUNK - 1)))))
+    return filled.select(
+        key, bucket_start(F.col("at"), minutes).alias("bucket"),
+        F.when(F.col("at") == F.col("idx"), F.col("events")).otherwise(0).cast("bigint").alias("events"))
 
 
 def stacked_sources(logs: Logs) -> DataFrame:

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from loglens.operators import attackers
+from loglens.operators import attackers, beacons
 from loglens.operators import auth as A
 from loglens.operators import dns as D
 from loglens.operators import firewall as FW
@@ -239,3 +239,7 @@ def address_profiles(spark: SparkSession, log_dir: str) -> DataFrame:
 
 def new_domains(spark: SparkSession, log_dir: str, minutes: int = DEFAULT_LOOKBACK_MINUTES) -> DataFrame:
     return I.new_domains(_t(spark, log_dir, DNS), minutes)
+
+
+def dns_beacons(spark: SparkSession, log_dir: str) -> DataFrame:
+    return beacons.dns_beacons(_t(spark, log_dir, DNS))
