@@ -18,6 +18,7 @@ Spark then numbers the pieces of each length and looks up their places.
 from __future__ import annotations
 
 import os
+import sys
 import zlib
 from bisect import bisect_left, insort
 from collections.abc import Iterator
@@ -47,7 +48,7 @@ BREAK = "\0"  # between words that are normalized together
 # how the vocabulary splits normalized text; the mark is a run of its own
 RUNS = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}\0]+|\0")
 # a word's last signs stand alone, as they do for the vocabulary: fewer distinct words
-WORD_END = r"(\pL)([!-&(-/:-@\[-`{-~]+)\s"
+WORD_END = r"([^\PL{marked}])([!-&(-/:-@\[-`{{-~]+)\s"
 
 
 # --- tokens ---------------------------------------------------------------------------
@@ -71,12 +72,22 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
+        self.normalizer = self.tokenizer.normalizer
+        self.word_end = WORD_END.format(marked=self._marked_letters())
+        self.tokenizer.normalizer = None  # a second pass would put marks in another order
         vocabulary = self.tokenizer.get_vocab()
         self.ends_run = np.zeros(max(vocabulary.values()) + 1, bool)
         self.ends_run[[i for token, i in vocabulary.items() if token.endswith("</w>")]] = True
         self.runs: dict[str, bytes] = {}
         self.words: dict[str, bytes] = {}
 
+    def _marked_letters(self) -> str:
+        """Letters that normalizing turns into a letter and marks, such as a capital I with
+        dot. The vocabulary joins such marks with the signs after them."""
+        letters = regex.findall(r"\pL", "".join(map(chr, [*range(0xD800), *range(0xE000, sys.maxunicode + 1)])))
+        normalized = self.normalizer.normalize_str(BREAK.join(letters)).split(BREAK)
+        return "".join(a for a, b in zip(letters, normalized, strict=True) if not regex.search(r"\pL\Z", b))
+
     def _ids(self, text: str) -> np.ndarray:
         return np.array(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
 
@@ -97,8 +108,10 @@ class WordEncoder:
     def _encode_words(self, words: list[str]) -> None:
         plain = [word for word in words if BREAK not in word]
         if len(plain) < len(words):
-            self.words.update((word, self._ids(word).tobytes()) for word in words if BREAK in word)
-        normalized = self.tokenizer.normalizer.normalize_str("".join(word + BREAK for word in plain))
+            for word in words:
+                if BREAK in word:
+                    self.words[word] = self._ids(self.normalizer.normalize_str(word)).tobytes()
+        normalized = self.normalizer.normalize_str("".join(word + BREAK for word in plain))
         coded = pa.array(RUNS.findall(normalized), pa.large_string()).dictionary_encode()
         runs = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         if len(self.runs) > CACHED_RUNS:
@@ -114,7 +127,7 @@ class WordEncoder:
 
     def encode(self, batch: list[str]) -> Iterator[bytes]:
         """Packed little-endian 32-bit ids of each text."""
-        spaced = pc.replace_substring_regex(pa.array(batch, pa.large_string()), WORD_END, r"\1 \2 ")
+        spaced = pc.replace_substring_regex(pa.array(batch, pa.large_string()), self.word_end, r"\1 \2 ")
         split = pc.split_pattern(spaced, " ")
         coded = split.flatten().dictionary_encode()
         words = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
