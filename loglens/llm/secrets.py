@@ -10,7 +10,9 @@ plain numbers, e-mail hosts and file names) are excluded first.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import pyarrow as pa
@@ -90,10 +92,13 @@ def random_parts(run: str, encoding) -> Iterator[tuple[int, int]]:
 
 
 def random_strings(text: str, encoding, taken: list[Span]) -> Iterator[Span]:
-    """Strings outside ``taken`` that the vocabulary splits into very short tokens."""
+    """Strings outside ``taken``, which is in order, that the vocabulary splits into very
+    short tokens."""
+    starts, reached = [s.start for s in taken], [0, *accumulate((s.end for s in taken), max)]
 
     def free(start: int, end: int) -> bool:
-        return not any(s.start < end and start < s.end for s in taken)
+        # of all spans that begin before ``end``, does one reach past ``start``?
+        return reached[bisect_left(starts, end)] <= start
 
     for m in RUN.finditer(text):
         run, at = m[0], m.start()
