@@ -5,9 +5,10 @@ their text and each shard takes a contiguous range of that order. The smallest c
 that suffices for all shards is found by binary search; whether a capacity suffices is
 checked greedily, by filling one shard after the other.
 
-The search runs on sums over ranges of the order. Only ranges in which a cut may fall are
-broken up further, until each holds one group there, so that the driver sees a bounded
-number of sums for a corpus of any size and the capacity is still exact.
+The search runs on sums over ranges of the order. First the few ranges that hold a large
+group are broken up, then those in which the greedy check may end a shard, until each holds
+one group there. So the driver sees a bounded number of sums for a corpus of any size, also
+if one text has most of the bytes, and the capacity is still exact.
 """
 
 from __future__ import annotations
@@ -20,7 +21,8 @@ from loglens.llm.numbering import number_within
 
 KEY_BITS = 63
 FIRST_BITS = 16  # the order starts as 2**16 ranges
-STEP_BITS = 10  # a range is broken into 2**10
+STEP_BITS = 8  # a range is broken into 2**8
+LARGE_PARTS = 64  # a range is large from this part of an even shard on
 
 
 def greedy_ends(ends: np.ndarray, capacity: int, shards: int) -> list[int]:
@@ -66,32 +68,54 @@ def cut_evenly(ends: np.ndarray, capacity: int, shards: int) -> list[int]:
     return cuts
 
 
+def ranges_to_break(ends: np.ndarray, single: np.ndarray, shards: int) -> np.ndarray:
+    """Which ranges must be broken up to know the smallest capacity; ``single`` marks those
+    with one group. None, once the capacity cannot get smaller."""
+    sizes = np.diff(ends, prepend=0)
+    starts, total = ends - sizes, int(ends[-1])
+    low = max(-(-total // shards), int(sizes[single].max(initial=0)))
+    high = smallest_capacity(ends, shards)
+    broken = np.zeros(len(ends), bool)
+    if low == high:
+        return broken
+    large = ~single & (sizes > total // (LARGE_PARTS * shards))
+    if large.any():
+        return large
+    at, latest = 0, 0
+    for _ in range(shards - 1):
+        # a shard ends here at the earliest: the lower capacity, and no range is broken
+        at = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + low, "right"))
+        earliest = int(ends[at - 1]) if at else 0
+        # and here at the latest: the higher capacity, and all but single groups are broken
+        latest = min(latest + high, total)
+        inside = int(np.searchsorted(ends, latest, "left"))
+        if single[inside] and latest < ends[inside]:
+            latest = int(starts[inside])
+        broken |= (ends > earliest) & (starts < latest)
+    return broken & ~single
+
+
 def plan_shards(groups: DataFrame, shards: int) -> list[int]:
     """The first key of every shard but the first, for rows with ``key`` and ``size``."""
 
     def sums(rows: DataFrame, bits: int) -> list[tuple[int, int, int, bool]]:
-        width = KEY_BITS - bits
-        found = rows.groupBy(F.shiftright("key", width).alias("range")).agg(
+        found = rows.groupBy(F.shiftright("key", KEY_BITS - bits).alias("range")).agg(
             F.sum("size").alias("size"), F.min("key").alias("first"), F.max("key").alias("last")
         )
         return [(r["first"], r["size"], bits, r["first"] == r["last"]) for r in found.collect()]
 
-    ranges, bits = sorted(sums(groups, FIRST_BITS)), FIRST_BITS
+    ranges = sorted(sums(groups, FIRST_BITS))
     while ranges:
         ends = np.cumsum([r[1] for r in ranges])
-        total, capacity = int(ends[-1]), smallest_capacity(ends, shards)
-        starts = ends - np.array([r[1] for r in ranges])
-        open_ranges = np.zeros(len(ranges), bool)
-        for i in range(1, shards):  # where the cut after shard i can be at this capacity or less
-            open_ranges |= (ends > total - (shards - i) * capacity) & (starts < i * capacity)
-        open_ranges &= np.array([not r[3] for r in ranges])
-        if not open_ranges.any():
-            return [ranges[at][0] if at < len(ranges) else 1 << KEY_BITS for at in cut_evenly(ends, capacity, shards)[:-1]]
-        width = KEY_BITS - bits
-        wanted = [r[0] >> width for r, is_open in zip(ranges, open_ranges, strict=True) if is_open and r[2] == bits]
-        bits = min(bits + STEP_BITS, KEY_BITS)
-        finer = sums(groups.where(F.shiftright("key", width).isin(wanted)), bits)
-        ranges = sorted([r for r, is_open in zip(ranges, open_ranges, strict=True) if not is_open] + finer)
+        broken = ranges_to_break(ends, np.array([r[3] for r in ranges]), shards)
+        if not broken.any():
+            cuts = cut_evenly(ends, smallest_capacity(ends, shards), shards)[:-1]
+            return [ranges[at][0] if at < len(ranges) else 1 << KEY_BITS for at in cuts]
+        bits = min(r[2] for r, is_broken in zip(ranges, broken, strict=True) if is_broken)
+        now = [is_broken and r[2] == bits for r, is_broken in zip(ranges, broken, strict=True)]
+        wanted = [r[0] >> (KEY_BITS - bits) for r, breaks in zip(ranges, now, strict=True) if breaks]
+        finer = sums(groups.where(F.shiftright("key", KEY_BITS - bits).isin(wanted)), min(bits + STEP_BITS, KEY_BITS))
+        ranges = sorted([r for r, breaks in zip(ranges, now, strict=True) if not breaks] + finer)
     return []
 
 
