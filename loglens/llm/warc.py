@@ -12,6 +12,7 @@ import base64
 import gzip
 import hashlib
 import io
+import time
 import uuid
 import zlib
 from collections.abc import Iterator
@@ -24,6 +25,9 @@ from pyspark.sql import functions as F
 CHUNK_BYTES = 1 << 20
 ARCHIVE_BYTES = 1 << 30  # a new file begins after this many bytes
 RECORD = "urn:page:"
+REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+# how Spark and pyarrow name the same storage
+SCHEMES = {"s3a://": "s3://", "s3n://": "s3://", "dbfs:/": "/dbfs/"}
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n\r\n"
 CHUNK_SCHEMA = (
     "record_id string, record_type string, refers_to string, target_uri string, declared_digest string, "
@@ -35,11 +39,19 @@ def base32_sha1(digest: bytes) -> str:
     return base64.b32encode(digest).decode()
 
 
+def storage(path: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a path as Spark writes it, and the place there."""
+    for theirs, ours in SCHEMES.items():
+        if path.startswith(theirs):
+            path = ours + path.removeprefix(theirs).lstrip("/")
+    return fs.FileSystem.from_uri(path)
+
+
 class ArchiveWriter:
     """Writes records to one file, each as a gzip member of its own."""
 
     def __init__(self, folder: str):
-        self.system, root = fs.FileSystem.from_uri(folder)
+        self.system, root = storage(folder)
         self.system.create_dir(root, recursive=True)
         name = f"{uuid.uuid4().hex}.warc.gz"
         self.path, self.size = f"{folder}/{name}", 0
@@ -70,16 +82,23 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
 
     Of rows with the same payload of at least ``least_bytes`` bytes, the one with the
     smallest id becomes a response; the others only refer to it. Null html is an empty
-    payload; other columns are left out. Tasks that are repeated write new files, and the
-    list, itself stored below ``folder``, names those that count.
+    payload; other columns are left out. Repeated rows become one record each, of the same
+    kind. Tasks that are repeated write new files, and the list, itself stored below
+    ``folder``, names those that count.
     """
     html = F.encode(F.coalesce(F.col("html"), F.lit("")), "UTF-8")
     rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").alias("url"), html.alias("html"))
     rows = rows.withColumn("sha1", F.sha1("html"))
     first = rows.groupBy(F.col("sha1").alias("same")).agg(F.min("page_id").alias("first_id"))
-    marked = rows.join(first, F.col("sha1") == F.col("same")).select(
+    # payloads go by page, so a page that the web repeats a million times does not meet in one task
+    origins = rows.select("page_id", "sha1").distinct().join(first, F.col("sha1") == F.col("same")).select(
+        F.col("page_id").alias("_page"), F.col("sha1").alias("_sha1"), "first_id"
+    )
+    same_row = F.col("page_id").eqNullSafe(F.col("_page")) & (F.col("sha1") == F.col("_sha1"))
+    marked = rows.join(origins, same_row).select(
         "page_id", "url", "html", "sha1", F.when(F.octet_length("html") >= least_bytes, F.col("first_id")).alias("first_id")
     )
+    date = time.strftime("%Y-%m-%dT%H:%M:%SZ", time.gmtime())
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         writer, count = None, 0
@@ -94,9 +113,11 @@ def write_archives(pages: DataFrame, folder: str, least_bytes: int = 0) -> DataF
                 headers = {
                     "WARC-Type": "revisit" if revisit else "response",
                     "WARC-Record-ID": f"<{RECORD}{'' if page is None else page}>",
+                    "WARC-Date": date,
                     "WARC-Target-URI": one_line(url),
                     "WARC-Payload-Digest": f"sha1:{base32_sha1(bytes.fromhex(sha1))}",
                     "WARC-Refers-To": f"<{RECORD}{first_id}>" if revisit else None,
+                    "WARC-Profile": REVISIT_PROFILE if revisit else None,
                     "Content-Type": "application/http; msgtype=response",
                 }
                 writer.add(headers, HTTP_HEAD, b"" if revisit else memoryview(payload.as_buffer()))
@@ -160,7 +181,7 @@ def read_archives(files: DataFrame) -> DataFrame:
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column(0).to_pylist():
-                system, place = fs.FileSystem.from_uri(path)
+                system, place = storage(path)
                 rows, held = [], 0
                 with system.open_input_stream(place, compression=None) as raw:
                     for row in read_records(io.BufferedReader(gzip.GzipFile(fileobj=raw, mode="rb"), 1 << 17)):
@@ -194,14 +215,18 @@ def archive_index(chunks: DataFrame) -> DataFrame:
 
 
 def archived_pages(pages: DataFrame, folder: str) -> DataFrame:
-    """Archive all pages, then report per page what reading the archives back gives."""
+    """Archive all pages, then report per row of ``pages`` what reading the archives back
+    gives."""
     spark: SparkSession = pages.sparkSession
     archive_index(read_archives(write_archives(pages, folder))).write.parquet(f"{folder}/index")
     index = spark.read.parquet(f"{folder}/index")
-    responses = index.where("record_type = 'response'").select(
-        F.col("page_id").alias("origin"), F.col("payload_bytes").alias("origin_bytes")
+    responses = (
+        index.where("record_type = 'response'").groupBy(F.col("page_id").alias("origin"), F.col("payload_digest").alias("same"))
+        .agg(F.first("payload_bytes").alias("origin_bytes"))
+    )
+    revisits = index.where("record_type = 'revisit'").join(
+        responses, (F.col("refers_to") == F.col("origin")) & (F.col("payload_digest") == F.col("same")), "left"
     )
-    revisits = index.where("record_type = 'revisit'").join(responses, F.col("refers_to") == F.col("origin"), "left")
     columns = ["page_id", "payload_bytes", "payload_digest", "record_type", "refers_to"]
     return index.where("record_type = 'response'").select(*columns).unionByName(
         revisits.drop("payload_bytes").withColumnRenamed("origin_bytes", "payload_bytes").select(*columns)
