@@ -9,7 +9,9 @@ that the scores need.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -18,7 +20,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.batches import record, slices
-from loglens.llm.frequent import frequent_items
+from loglens.llm.frequent import PART_ITEMS, frequent_items, run_starts
 from loglens.llm.similar import mixed, word_hashes
 
 LONGEST = 5
@@ -26,7 +28,8 @@ LEAST_COUNT = 100
 BEST = 2000
 BYTES_PER_WORD = 6  # about, to plan parts
 FILTER_BITS = 0.25  # for each phrase; at most a hundredth of them can be frequent
-HELD_PHRASES = 300_000
+HELD_PHRASES = 300_000  # distinct ones that a task counts before it sends them
+MERGED_PHRASES = 500_000  # rows added up at a time
 NO_LANGUAGE = "und"
 BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))
 # A-Z in lower case, a tab as a space, and one byte that UTF-8 never uses for all that ends a piece
@@ -76,6 +79,19 @@ def by_language(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
     yield from found.items()
 
 
+def packed_table(rows: pa.Table) -> bytes:
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, rows.schema, options=pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)) as stream:
+        stream.write_table(rows)
+    return out.getvalue().to_pybytes()
+
+
+def summed(tables: list[pa.Table]) -> pa.Table:
+    """One row per phrase, with its total."""
+    groups = pa.concat_tables(tables).group_by(["lang", "phrase", "words"], use_threads=False)
+    return groups.aggregate([("n", "sum")]).rename_columns(["lang", "phrase", "words", "n"]).combine_chunks()
+
+
 def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEAST_COUNT) -> DataFrame:
     """``lang, phrase, words, n``: how often each phrase of up to ``longest`` words occurs,
     for those that occur ``least`` times or more in their language. Rows with 0 words hold
@@ -97,12 +113,23 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEA
         frequent_items(rows, "text", hashes, least, longest * size // BYTES_PER_WORD, FILTER_BITS)
     )
 
+    parts = longest * size // BYTES_PER_WORD // PART_ITEMS + 1
+
     def send(counts: dict[tuple[str, int, bytes], int]) -> pa.RecordBatch:
-        lang, words, phrase = zip(*counts, strict=True) if counts else ((), (), ())
+        """The counts of a task as one table for each part of the phrases."""
+        lang, words, phrase = zip(*counts, strict=True)
+        rows = pa.table({
+            "lang": pa.array(lang, pa.string()), "phrase": pa.array(phrase, pa.string()),
+            "words": pa.array(words, pa.int32()), "n": pa.array(counts.values(), pa.int64()),
+        })
+        part = np.fromiter(map(zlib.crc32, phrase), np.int64, len(phrase)) % parts
+        order = np.argsort(part, kind="stable")
+        edges = [*run_starts(part[order]).tolist(), len(order)]
+        rows, part = rows.take(pa.array(order)), part[order]
         return record(
-            lang=pa.array(lang, pa.string()), phrase=pa.array(phrase, pa.string()), words=pa.array(words, pa.int32()),
-            n=pa.array(counts.values(), pa.int64()),
-        )
+            part=pa.array([part[a] for a in edges[:-1]], pa.int64()),
+            counts=pa.array([packed_table(rows.slice(a, b - a)) for a, b in pairwise(edges)], pa.binary()),
+        )
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts: dict[tuple[str, int, bytes], int] = {}
@@ -127,14 +154,24 @@ def phrase_counts(documents: DataFrame, longest: int = LONGEST, least: int = LEA
                 if len(counts) >= HELD_PHRASES:
                     yield send(counts)
                     counts = {}
-        yield send(counts)
+        if counts:
+            yield send(counts)
 
-    return (
-        rows.mapInArrow(count, "lang string, phrase string, words int, n long")
-        .groupBy("lang", "phrase", "words")
-        .agg(F.sum("n").alias("n"))
-        .where((F.col("n") >= least) | (F.col("words") == 0))
-    )
+    def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        part, held = None, []
+        for batch in batches:
+            for own, counts in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), strict=True):
+                if own != part:
+                    yield from summed(held).to_batches() if held else ()
+                    part, held = own, []
+                held.append(pa.ipc.open_stream(counts).read_all())
+                if sum(map(len, held)) >= MERGED_PHRASES + 2 * len(held[0]):
+                    held = [summed(held)]
+        yield from summed(held).to_batches() if held else ()
+
+    sent = rows.mapInArrow(count, "part long, counts binary").repartition("part").sortWithinPartitions("part")
+    counted = sent.mapInArrow(add, "lang string, phrase string, words int, n long")
+    return counted.where((F.col("n") >= least) | (F.col("words") == 0))
 
 
 def part_of_phrase(first: Column, words: Column) -> Column:
