@@ -2,7 +2,7 @@
 
 Every window of 13 consecutive words gets a Rabin-Karp hash. A first pass counts the
 hashes and keeps a filter of those that occur twice or more. A second pass sends the
-windows that pass the filter, by two hashes together 128 bits long, to where all documents
+windows that pass the filter, by two hashes together 96 bits long, to where all documents
 with the same window meet, and each learns whether one with a smaller id has it. The
 repeated windows of a document are then merged into intervals as long as possible, and
 their words are removed.
@@ -81,7 +81,7 @@ def decided(ids: np.ndarray, starts: np.ndarray, hashes: np.ndarray) -> pa.Recor
         gone=np.concatenate([np.ones(len(at), bool), np.zeros(int(left.sum()), bool)]),
         # runs need no partners, so these only spread them
         a=np.concatenate([at, hashes[0][left].view(np.int64)]),
-        b=np.concatenate([first, hashes[1][left].view(np.int64)]),
+        b=np.concatenate([first, (hashes[1][left] >> np.uint64(32)).astype(np.int64)]),
         doc_id=np.concatenate([at, ids[left]]),
         first=np.concatenate([first, starts[left]]).astype(np.int32),
         last=np.concatenate([last, starts[left]]).astype(np.int32),
