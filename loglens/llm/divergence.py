@@ -35,8 +35,8 @@ BUCKET_TERMS = 3  # on average in a bucket, which shares one displacement
 TRIES = 64  # displacements tried at a time
 BROADCAST_BYTES = 64 << 20
 DENSE_BYTES = 64 << 20  # of the arrays that a task counts in
-HELD_TERMS = 500_000
-SLICE_BYTES = 8 << 20  # a term is looked up once for each source of a slice
+HELD_TERMS = 300_000
+SLICE_BYTES = 4 << 20  # a term is looked up once for each source of a slice
 SOURCES_PER_TILE = 64
 MOST_TERMS = 200
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
