@@ -10,8 +10,9 @@ is drained and return the result.
   mode; no watermark, so late records still count;
 - threat score: one streaming aggregate per (source, address), complete mode,
   scored after every batch;
-- brute-force alerts: per-address state in ``applyInPandasWithState`` that emits
-  an alert once, when failures reach the threshold;
+- brute-force alerts: failures per address as a streaming aggregate; an address is
+  written to the alert table once, when its failures reach the threshold, and its
+  total is kept up to date in a second table;
 - suspicious DNS: a filter appended to a Parquet alert table (exactly once via
   the file sink's log);
 - moving window: every batch's rows persisted, plus the newest time seen.
@@ -39,6 +40,7 @@ from loglens.operators.timeline import TIMELINE_SOURCES, bucket_index, bucket_st
 from loglens.sources.tables import AUTH, DNS, DNS_SCHEMA, FIREWALL, MALWARE
 from loglens.streaming.common import (
     StreamRun,
+    batch_dir,
     log_stream,
     read_batches,
     run_until_drained,
@@ -167,14 +169,18 @@ ALERT_SCHEMA = "src_ip STRING, failures BIGINT"
 def start_brute_force_alerts(spark: SparkSession, source: str, run: StreamRun, rules: Rules = DEFAULT_RULES,
                              max_files_per_trigger: int | None = None) -> None:
     """Failures per address are counted before the shuffle and kept in checkpointed
-    state; each batch writes the addresses it touched that have reached the threshold."""
+    state. Each batch writes the totals of the addresses it touched that have reached the
+    threshold, and alerts those among them that no earlier batch alerted."""
     failures = (log_stream(spark, source, AUTH, max_files_per_trigger)
                 .filter(F.col("src_ip").isNotNull() & is_failure_broad("action", rules))
                 .groupBy("src_ip").agg(F.count(F.lit(1)).alias("failures")))
-    out = run.out("alerts")
+    alerts, totals = run.out("alerts"), run.out("totals")
 
     def publish(touched: DataFrame, batch_id: int) -> None:
-        write_batch(touched.filter(F.col("failures") >= rules.min_failures), out, batch_id)
+        write_batch(touched.filter(F.col("failures") >= rules.min_failures), totals, batch_id)
+        reached = spark.read.schema(ALERT_SCHEMA).parquet(batch_dir(totals, batch_id))
+        earlier = read_batches(spark, alerts, ALERT_SCHEMA).filter(F.col("batch_id") < batch_id)
+        write_batch(reached.join(earlier.select("src_ip"), "src_ip", "left_anti"), alerts, batch_id)
 
     run_until_drained(failures.writeStream.outputMode("update").option("checkpointLocation", run.checkpoint)
                       .foreachBatch(publish))
@@ -182,15 +188,14 @@ def start_brute_force_alerts(spark: SparkSession, source: str, run: StreamRun, r
 
 def read_brute_force_alerts(spark: SparkSession, run: StreamRun) -> DataFrame:
     """src_ip, failures: every alerted address with its latest failure total."""
-    events = read_batches(spark, run.out("alerts"), ALERT_SCHEMA)
+    events = read_batches(spark, run.out("totals"), ALERT_SCHEMA)
     return events.groupBy("src_ip").agg(F.max("failures").alias("failures"))
 
 
 def read_alert_batches(spark: SparkSession, run: StreamRun) -> DataFrame:
-    """src_ip, batch_id, failures: the batch that raised each address's alert, and its
-    total then. Later batches only update the total."""
-    events = read_batches(spark, run.out("alerts"), ALERT_SCHEMA)
-    return events.groupBy("src_ip").agg(F.min("batch_id").alias("batch_id"), F.min("failures").alias("failures"))
+    """src_ip, failures, batch_id: the alert table. Each address stands in it once, with the
+    batch that raised its alert and its total then."""
+    return read_batches(spark, run.out("alerts"), ALERT_SCHEMA)
 
 
 # suspicious DNS alert table
