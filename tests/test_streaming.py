@@ -93,7 +93,6 @@ def test_brute_force_alerts(spark, drained):
     batch = auth.brute_force_ips(read_logs(spark, log_dir).auth)
     assert _rows(monitors.read_brute_force_alerts(spark, runs["alerts"])) == _rows(batch)
     raised = monitors.read_alert_batches(spark, runs["alerts"]).collect()
-    assert len({r.src_ip for r in raised}) == len(raised)  # each address is alerted once
     assert len({r.src_ip for r in raised}) == len(raised) == batch.count()
     assert all(r.failures >= 5 for r in raised)
     assert len({r.batch_id for r in raised}) > 1  # some only after the restart
