@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.batches import record, slices
 from loglens.llm.frequent import PART_ITEMS, frequent_items, run_starts
-from loglens.llm.similar import mixed, word_hashes
+from loglens.llm.hashing import mixed, word_hashes
 
 LONGEST = 5
 LEAST_COUNT = 100

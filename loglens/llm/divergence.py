@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
 from loglens.llm.batches import packed, record, slices
-from loglens.llm.similar import mixed
+from loglens.llm.hashing import mixed
 
 LEAST_DOCUMENTS = 3
 SHARD_TERMS = 4096

@@ -14,7 +14,7 @@ crowded, more rare items pass. So a later pass must count what passes exactly.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from loglens.llm.batches import record, slices
-from loglens.llm.similar import mixed
+from loglens.llm.hashing import mixed
 
 PART_ITEMS = 4_000_000
 HELD_ITEMS = 4_000_000  # hashes a task holds before it sends them
@@ -137,7 +137,16 @@ class Filter:
 def frequent_items(
     rows: DataFrame, column: str, hashes: Callable[[pa.RecordBatch], np.ndarray], threshold: int, items: int, bits: float
 ) -> Filter:
-    """A filter for the items that occur ``threshold`` times or more in all of ``rows``.
+    """A filter for the items that occur ``threshold`` times or more in all of ``rows``; see
+    ``frequency_filters``."""
+    return frequency_filters(rows, column, hashes, [threshold], items, bits)[0]
+
+
+def frequency_filters(
+    rows: DataFrame, column: str, hashes: Callable[[pa.RecordBatch], np.ndarray], thresholds: Sequence[int], items: int, bits: float
+) -> list[Filter]:
+    """For each of the ascending ``thresholds`` a filter for the items that occur so often in
+    all of ``rows``, from one pass over them.
 
     ``hashes`` gives the items of a slice of rows, cut by the bytes of ``column``. ``items``
     is about how many occurrences there are, ``bits`` how many bits of the filter each may
@@ -159,10 +168,13 @@ def frequent_items(
         yield part_lists(held, parts)
 
     def finish(part: int, summary: Summary) -> pa.RecordBatch:
-        low, marks = summary.reaching(threshold), np.zeros(8 * segment, bool)
-        for place in probes(np.full(len(low), part), low, 8 * segment):
-            marks[place] = True
-        return record(part=pa.array([part], pa.int32()), segment=[np.packbits(marks, bitorder="little").tobytes()])
+        segments = []
+        for threshold in thresholds:
+            low, marks = summary.reaching(threshold), np.zeros(8 * segment, bool)
+            for place in probes(np.full(len(low), part), low, 8 * segment):
+                marks[place] = True
+            segments.append(np.packbits(marks, bitorder="little").tobytes())
+        return record(part=pa.array([part], pa.int32()), segments=pa.array([segments], pa.list_(pa.binary())))
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         part, summary = None, None
@@ -171,7 +183,7 @@ def frequent_items(
                 if own != part:
                     if summary:
                         yield finish(part, summary)
-                    part, summary = own, Summary(None if threshold < EXACT_BELOW else mass // threshold + 1)
+                    part, summary = own, Summary(None if thresholds[0] < EXACT_BELOW else mass // thresholds[0] + 1)
                 summary.add(np.cumsum(unpack(low, n), dtype=np.int64), unpack(times, n).astype(np.int64))
         if summary:
             yield finish(part, summary)
@@ -180,7 +192,7 @@ def frequent_items(
     of_part = Window.partitionBy("part")
     found = (
         lists.select("part", "n", F.sum("mass").over(of_part).alias("mass"), "items", "times")
-        .mapInArrow(merge, "part int, segment binary")
+        .mapInArrow(merge, "part int, segments array<binary>")
         .collect()
     )
-    return Filter(parts, 8 * segment, {r["part"]: bytes(r["segment"]) for r in found})
+    return [Filter(parts, 8 * segment, {r["part"]: bytes(r["segments"][k]) for r in found}) for k in range(len(thresholds))]

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from loglens.llm.batches import map_slices, record, slices
 from loglens.llm.frequent import frequent_items
-from loglens.llm.similar import mixed, word_hashes
+from loglens.llm.hashing import mixed, word_hashes
 
 WINDOW_WORDS = 13
 BASES = (np.uint64(0x9E3779B97F4A7C15), np.uint64(0xC2B2AE3D27D4EB4F))

@@ -1,26 +1,26 @@
 """Near duplicates by a prefix-tree join of word n-gram sets.
 
-A document is the set of hashes of its five-word shingles. Sets are stored in prefix trees:
-in ascending order of the hashes, similar sets run along the same branches. The join works
-on parts of several such trees, each with a global order that starts at another hash and
-goes round:
-
-1. Sets that agree in the first elements of an order stand in the same subtree. Only such
-   sets are compared. A small set is in the tree of every order that starts at one of its
-   own elements: if three of four elements are shared, three in a row are shared somewhere,
-   so no link of small sets can be missed. Larger sets are in 32 trees; a pair right at the
-   threshold meets in none of them with a chance of about 3e-8, a closer one far less.
-2. Each subtree names one member as its centre. The centre's set is compared with the
-   others in the order of the tree, so that each keeps the count of common elements from
-   the branch it shares with the one before. A branch is left as soon as the elements that
-   remain on both sides cannot lift the similarity over the threshold.
-3. Links are merged to components. In subtrees that still hold several components, for
-   instance copies that resemble one original but not each other, every two members of
-   different components are compared. Large subtrees are cut into blocks for that, and
-   each two blocks are one piece of work.
+A document is the set of hashes of its five-word shingles. All sets are sorted by one global
+order, rare shingles first, and compared as paths of prefix trees:
+
+1. A first pass counts shingles. Those of one document alone are in no intersection: they
+   count for the size of a set but are not stored. A document in which they leave too few
+   others to reach the threshold is done.
+2. Two sets that link have an element in common among the first quarter of each. So a set
+   stands in one subtree for each element there, and no link is missed. As rare shingles
+   come first, pages that only share a template do not meet.
+3. Each subtree names one member as its centre, which is compared with the others in the
+   order of the tree, so that each keeps the count of common elements from the branch it
+   shares with the one before. Links are merged to components.
+4. Subtrees that still hold several components, for instance copies that resemble one
+   original but not each other, are stored as tries. A walk through a trie counts, for many
+   sets at once, the elements in common with the path so far. It leaves a branch when the
+   elements that remain cannot lift any of them over the threshold. Large subtrees are cut
+   into blocks for that, and each two blocks are one piece of work.
 
 Documents with equal sets are merged first. So a text with thousands of copies is one
-member, and no step lists the pairs of a group as rows.
+member, and no step lists the pairs of a group as rows. Counts only set the order: results
+do not depend on them.
 """
 
 from __future__ import annotations
@@ -34,39 +34,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from loglens.llm.batches import map_slices, record, texts
+from loglens.llm.frequent import Filter, frequency_filters
+from loglens.llm.hashing import mixed, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
-SMALL_SET = 48
-PATH = 3  # elements that members of a subtree agree on
-ORDERS = 32
+COMMON_COUNT = 32  # shingles found so often come last in the global order
+COMMON_MOST = 1 << 27  # as many shingles may be common; on large corpora the count above rises
+BYTES_PER_WORD = 6  # about, to plan the counting
+FILTER_BITS = 2
 PARTNERS_PER_TASK = 256
 BLOCK_ELEMENTS = 1 << 20  # of the sets in a block; a set counts as LEAST_ELEMENTS at least
 LEAST_ELEMENTS = 1 << 10
-COLUMNS = 1 << 12  # elements counted at a time
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
-ORDER_STARTS = (np.arange(ORDERS, dtype=np.uint64) * np.uint64((1 << 64) // ORDERS)).astype(np.uint64)
 ASCII_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
-def mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def word_hashes(data: bytes, places: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hashes of the words at ``places`` that are the same in every process: sums over
-    their bytes, each mixed with its place in the word."""
-    size = int(lengths.sum())
-    if not size:
-        return np.zeros(len(places), np.uint64)
-    first = np.concatenate(([0], np.cumsum(lengths)[:-1]))
-    inside = np.arange(size) - np.repeat(first, lengths)
-    letters = np.frombuffer(data, np.uint8)[np.repeat(places, lengths) + inside].astype(np.uint64)
-    return mixed(np.add.reduceat(mixed(letters + (inside.astype(np.uint64) + np.uint64(1)) * np.uint64(257)), first))
-
-
 def shingle_sets(batch: list[str]) -> list[np.ndarray]:
     """For each text the ascending hashes of its distinct five-word shingles. A text with
     fewer words is one shingle; one without words has none."""
@@ -92,38 +75,52 @@ def shingle_sets(batch: list[str]) -> list[np.ndarray]:
     return out
 
 
-def tree_paths(members: np.ndarray) -> np.ndarray:
-    """Keys of the subtrees that a set stands in. Sets between the two sizes stand in both
-    kinds of trees, so that any two sets that may link share a kind."""
-    n, keys = len(members), []
-    kinds = []
-    if n and 100 * SMALL_SET >= THRESHOLD_PERCENT * n:
-        kinds.append((np.arange(n), 0))
-    if n >= SMALL_SET:
-        kinds.append((np.searchsorted(members, ORDER_STARTS) % n, 1))
-    for starts, kind in kinds:
-        key = np.full(len(starts), kind, np.uint64)
-        if kind:
-            key += np.arange(len(starts), dtype=np.uint64) * np.uint64(2)
-        for k in range(min(PATH, n)):
-            key = key * FACTOR + members[(starts + k) % n]
-        keys.append(mixed(key))
-    return np.unique(np.concatenate(keys)) if keys else np.zeros(0, np.uint64)
+def least_common(a, b):
+    """How many elements two sets of these sizes must share to link."""
+    # |A and B| >= t |A or B| is the same as |A and B| >= t / (1 + t) (|A| + |B|)
+    return -(-THRESHOLD_PERCENT * (a + b) // (100 + THRESHOLD_PERCENT))
+
+
+def tree_path(members: np.ndarray, repeated: Filter, common: Filter) -> tuple[np.ndarray, int]:
+    """The elements of a set that other sets may have, in the global order, and how many of
+    the first ones name subtrees (none if the set cannot link)."""
+    shared = members[repeated.passes(members)]
+    roots = len(shared) + THRESHOLD_PERCENT * -len(members) // 100 + 1
+    if not len(members) or roots < 1:
+        return shared[:0], 0
+    # two bits of the hash make room for the class, and numbers stay positive as signed ones
+    return np.unique((common.passes(shared).astype(np.uint64) << np.uint64(62)) | (shared >> np.uint64(2))), roots
 
 
 def sets_of(documents: DataFrame) -> DataFrame:
-    """``doc_id, n_shingles, same, paths``: set sizes, a digest of the set, subtree keys."""
+    """``doc_id, n_shingles, same, roots, members``: set sizes, a digest of the set, the
+    subtrees it stands in, and its tree path as big-endian numbers, whose byte order is the
+    order of the tree. Sets that cannot link have no ``roots``."""
+    size = documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0
+    items = size // BYTES_PER_WORD
+
+    def shingles(batch: pa.RecordBatch) -> np.ndarray:
+        return np.concatenate([np.zeros(0, np.uint64), *shingle_sets(texts(batch, "text"))])
+
+    thresholds = [2, max(COMMON_COUNT, items // COMMON_MOST)]
+    filters = documents.sparkSession.sparkContext.broadcast(
+        frequency_filters(documents, "text", shingles, thresholds, items, FILTER_BITS)
+    )
 
     def work(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = shingle_sets(texts(batch, 1))
+        paths = [tree_path(s, *filters.value) for s in sets]
         return record(
             doc_id=batch.column(0),
             n_shingles=pa.array(map(len, sets), pa.int64()),
             same=pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]),
-            paths=pa.array([tree_paths(s).view(np.int64) for s in sets], pa.list_(pa.int64())),
+            roots=pa.array([path[:n].view(np.int64) if n else None for path, n in paths], pa.list_(pa.int64())),
+            members=pa.array([path.astype(">u8").tobytes() if n else None for path, n in paths], pa.binary()),
         )
 
-    return map_slices(documents, "text", lambda: work, "doc_id long, n_shingles long, same binary, paths array<long>")
+    return map_slices(
+        documents, "text", lambda: work, "doc_id long, n_shingles long, same binary, roots array<long>, members binary"
+    )
 
 
 def common_elements(centre: np.ndarray, other: np.ndarray) -> np.ndarray:
@@ -135,14 +132,15 @@ def common_elements(centre: np.ndarray, other: np.ndarray) -> np.ndarray:
 class Branch:
     """Compares sets that arrive in the order of the tree with one centre."""
 
-    def __init__(self, centre: np.ndarray):
-        self.centre, self.last, self.shared = centre, np.zeros(0, centre.dtype), np.zeros(1, np.int64)
+    def __init__(self, centre: np.ndarray, size: int):
+        self.centre, self.size = centre, size
+        self.last, self.shared = np.zeros(0, centre.dtype), np.zeros(1, np.int64)
 
-    def links(self, other: np.ndarray) -> bool:
-        """Whether ``other`` and the centre have enough elements in common."""
+    def links(self, other: np.ndarray, size: int) -> bool:
+        """Whether ``other`` and the centre have enough elements in common. Sizes also count
+        the elements that no other set has."""
         a, b = len(self.centre), len(other)
-        # |A and B| >= t |A or B| is the same as |A and B| >= t / (1 + t) (|A| + |B|)
-        need = -(-THRESHOLD_PERCENT * (a + b) // (100 + THRESHOLD_PERCENT))
+        need = least_common(self.size, size)
         most = min(len(self.last), b)
         differs = np.flatnonzero(self.last[:most] != other[:most])
         depth = int(differs[0]) if len(differs) else most
@@ -158,28 +156,16 @@ class Branch:
         return depth == b and int(self.shared[-1]) >= need
 
 
-def members_of(documents: DataFrame, ids: DataFrame) -> DataFrame:
-    """``doc_id, members``: the sets of the documents in ``ids`` as big-endian numbers, whose
-    byte order is the order of the tree."""
-    wanted = documents.join(ids, F.col("doc_id") == F.col("origin"), "left_semi").select("doc_id", "text")
-
-    def encode(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [s.astype(">u8").tobytes() for s in shingle_sets(texts(batch, 1))]
-        return record(doc_id=batch.column(0), members=pa.array(sets, pa.binary()))
-
-    return map_slices(wanted, "text", lambda: encode, "doc_id long, members binary")
-
-
 def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The rows of ``pairs`` (``centre, member``) whose sets link."""
     part = F.pmod(F.xxhash64("member"), F.lit(1 << 20)).cast("long")
     sizes = pairs.groupBy("centre").agg(F.ceil(F.count("*") / PARTNERS_PER_TASK).alias("parts"))
     dealt = pairs.join(sizes, "centre").withColumn("part", part % F.col("parts"))
-    members = dealt.join(sets, F.col("member") == F.col("doc_id")).select("centre", "part", "member", "members")
+    members = dealt.join(sets, F.col("member") == F.col("doc_id")).select("centre", "part", "member", "n_shingles", "members")
     centres = (
         sizes.join(sets, F.col("centre") == F.col("doc_id"))
         .withColumn("part", F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)))
-        .select("centre", "part", F.lit(None).cast("long").alias("member"), "members")
+        .select("centre", "part", F.lit(None).cast("long").alias("member"), "n_shingles", "members")
     )
     # a centre comes before its partners, and these in the order of the tree
     rows = (
@@ -192,13 +178,13 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
         branch = None
         for batch in batches:
             found = []
-            for centre, member, members in zip(
-                batch.column(0).to_pylist(), batch.column(2).to_pylist(), batch.column(3), strict=True
+            for centre, member, size, members in zip(
+                *(batch.column(k).to_pylist() for k in (0, 2, 3)), batch.column(4), strict=True
             ):
                 own = np.frombuffer(members.as_buffer(), ">u8").astype(np.uint64)
                 if member is None:
-                    branch = Branch(own)
-                elif branch.links(own):
+                    branch = Branch(own, size)
+                elif branch.links(own, size):
                     found.append((centre, member))
             columns = list(zip(*found, strict=True)) or [(), ()]
             yield record(centre=pa.array(columns[0], pa.int64()), member=pa.array(columns[1], pa.int64()))
@@ -206,26 +192,69 @@ def verify(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return rows.mapInArrow(compare, "centre long, member long")
 
 
-def linked_sets(sets: Sequence[np.ndarray], left: slice, right: slice) -> tuple[np.ndarray, np.ndarray]:
+class Holders:
+    """Which sets hold an element, to count common elements for all of them at once."""
+
+    def __init__(self, sets: Sequence[np.ndarray]):
+        self.count = len(sets)
+        held = np.concatenate(sets)
+        order = np.argsort(held, kind="stable")
+        self.sets = np.repeat(np.arange(len(sets)), [len(s) for s in sets])[order]
+        self.elements, starts = np.unique(held[order], return_index=True)
+        self.edges = np.append(starts, len(held))
+
+    def common(self, part: np.ndarray) -> np.ndarray:
+        """For each set how many elements of ``part`` it has."""
+        at = np.minimum(np.searchsorted(self.elements, part), len(self.elements) - 1)
+        at = at[self.elements[at] == part]
+        lists = [self.sets[a:b] for a, b in zip(self.edges[at].tolist(), self.edges[at + 1].tolist(), strict=True)]
+        return np.bincount(np.concatenate(lists), minlength=self.count) if lists else np.zeros(self.count, np.int64)
+
+
+def shared_depths(paths: Sequence[np.ndarray]) -> np.ndarray:
+    """How many first elements each path has in common with the one before; -1 at both ends."""
+    depths = [-1]
+    for a, b in zip(paths[:-1], paths[1:], strict=True):
+        most = min(len(a), len(b))
+        differs = np.flatnonzero(a[:most] != b[:most])
+        depths.append(int(differs[0]) if len(differs) else most)
+    return np.array([*depths, -1])
+
+
+def linked_sets(
+    sets: Sequence[np.ndarray], sizes: np.ndarray, left: slice, right: slice
+) -> tuple[np.ndarray, np.ndarray]:
     """Places in ``sets`` of every two that link, one from ``left`` and one from ``right``.
-    A set need not link with itself."""
-    sizes = np.array([len(s) for s in sets])
-    row = np.repeat(np.arange(len(sets)), sizes)
-    _, column, times = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
-    several = times > 1  # elements of one set alone are in no intersection
-    row, column = row[several[column]], (np.cumsum(several) - 1)[column[several[column]]]
-    order = np.argsort(column, kind="stable")
-    row, column = row[order], column[order]
-    common = np.zeros((len(sizes[left]), len(sizes[right])), np.float32)
-    for first in range(0, int(several.sum()), COLUMNS):
-        a, b = np.searchsorted(column, (first, first + COLUMNS))
-        has = np.zeros((len(sets), int(column[b - 1]) - first + 1), np.float32)
-        has[row[a:b], column[a:b] - first] = 1
-        common += has[left] @ has[right].T
-    both = sizes[left][:, None] + sizes[right]
-    i, j = np.nonzero((100 + THRESHOLD_PERCENT) * common.astype(np.int64) >= THRESHOLD_PERCENT * both)
+
+    The sets of ``right`` form a trie, which is walked once, depth first. A node holds the
+    counts of common elements of its path with all sets of ``left``.
+    """
     places = np.arange(len(sets))
-    return places[left][i], places[right][j]
+    order = np.array(sorted(places[right].tolist(), key=lambda k: sets[k].astype(">u8").tobytes()), np.int64)
+    paths, own = [sets[k] for k in order.tolist()], sizes[left]
+    lengths, shared = np.array([len(s) for s in paths]), shared_depths(paths)
+    holders = Holders(sets[left])
+    nodes = [(0, np.zeros(len(own), np.int64))]
+    found: list[tuple[np.ndarray, np.ndarray]] = []
+    k = 0
+    while k < len(paths):
+        depth, counts = nodes[-1]
+        end = k + 1 + int(np.argmax(shared[k + 1 :] < max(depth, 1)))  # of the sets below this node
+        rest = int(lengths[k:end].max()) - depth
+        if (counts + rest < least_common(own, int(sizes[order[k:end]].min()))).all():
+            k = end - 1  # nothing below can link
+        else:
+            links = np.flatnonzero(counts + holders.common(paths[k][depth:]) >= least_common(own, int(sizes[order[k]])))
+            found.append((places[left][links], np.full(len(links), order[k])))
+        after = max(int(shared[k + 1]), 0)
+        while nodes[-1][0] > after:
+            nodes.pop()
+        depth, counts = nodes[-1]
+        if depth < after:  # a node that the next set shares
+            nodes.append((after, counts + holders.common(paths[k][depth:after])))
+        k += 1
+    a, b = zip(*found, strict=True) if found else ((places[:0],), (places[:0],))
+    return np.concatenate(a), np.concatenate(b)
 
 
 def joined_components(component: np.ndarray, a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -262,7 +291,7 @@ def join_subtrees(members: DataFrame, sets: DataFrame) -> DataFrame:
             *(F.bit_xor(f"mark{k}").alias(f"mark{k}") for k in range(2)),
         )
         .where("parts > 1")
-        # subtrees with the same members are joined once
+        # subtrees with the same members are joined once, at their first common element
         .groupBy("mark0", "mark1")
         .agg(F.min(F.struct("path", "size", "main")).alias("tree"))
         .select("tree.*")
@@ -284,31 +313,33 @@ def join_subtrees(members: DataFrame, sets: DataFrame) -> DataFrame:
         .withColumn("low", F.least("block", "partner"))
         .withColumn("high", F.greatest("block", "partner"))
         .join(sets, F.col("origin") == F.col("doc_id"))
-        .select("path", "low", "high", "block", "component", "members")
+        .select("path", "low", "high", "block", "component", sets.n_shingles, "members")
         .repartition("path", "low", "high")
         .sortWithinPartitions("path", "low", "high", "block")
     )
 
-    def compare(low: int, high: int, held: list[tuple[int, int, np.ndarray]]) -> pa.RecordBatch:
-        blocks, component, own = zip(*held, strict=True)
+    def compare(path: int, low: int, high: int, held: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
+        blocks, component, sizes, own = zip(*held, strict=True)
+        # a pair with an earlier element in common meets in the subtree of that element
+        own = [s[np.searchsorted(s, np.uint64(path)) :] for s in own]
         cut = blocks.index(high) if low < high and high in blocks else len(held)
         left, right = (slice(cut), slice(cut, None)) if low < high else (slice(None), slice(None))
-        a, b = joined_components(np.array(component, np.int64), *linked_sets(own, left, right))
+        a, b = joined_components(np.array(component, np.int64), *linked_sets(own, np.array(sizes), left, right))
         return record(a=a, b=b)
 
     def work(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         key, held = None, []
         for batch in batches:
-            for *at, block, component, members in zip(
-                *(batch.column(k).to_pylist() for k in range(5)), batch.column(5), strict=True
+            for *at, block, component, size, members in zip(
+                *(batch.column(k).to_pylist() for k in range(6)), batch.column(6), strict=True
             ):
                 if at != key:
                     if held:
-                        yield compare(*key[1:], held)
+                        yield compare(*key, held)
                     key, held = at, []
-                held.append((block, component, np.frombuffer(members.as_buffer(), ">u8").astype(np.uint64)))
+                held.append((block, component, size, np.frombuffer(members.as_buffer(), ">u8").astype(np.uint64)))
         if held:
-            yield compare(*key[1:], held)
+            yield compare(*key, held)
 
     return rows.mapInArrow(work, "a long, b long")
 
@@ -354,16 +385,19 @@ def near_duplicates(documents: DataFrame, work_dir: str) -> DataFrame:
     sets = spark.read.schema(made.schema).parquet(f"{work_dir}/sets")
     filled = sets.where("same IS NOT NULL AND doc_id IS NOT NULL")
     groups = filled.groupBy("same").agg(F.min("doc_id").alias("origin"))
-    # one member for each distinct set; keys that only one member has are dropped early
-    origins = filled.join(groups, (filled.same == groups.same) & (F.col("doc_id") == F.col("origin"))).select(
-        "origin", "n_shingles", F.explode("paths").alias("path")
+    # one member for each distinct set; subtrees that only one member has are dropped early
+    (
+        filled.where("roots IS NOT NULL")
+        .join(groups.withColumnRenamed("same", "set"), (F.col("same") == F.col("set")) & (F.col("doc_id") == F.col("origin")))
+        .select("doc_id", "n_shingles", "roots", "members")
+        .write.parquet(f"{work_dir}/members")
     )
+    stored = spark.read.schema("doc_id long, n_shingles long, roots array<long>, members binary").parquet(f"{work_dir}/members")
+    origins = stored.select(F.col("doc_id").alias("origin"), "n_shingles", F.explode("roots").alias("path"))
     shared = origins.groupBy("path").agg(F.min("origin").alias("low"), F.max("origin").alias("high")).where("low < high")
-    origins.join(shared.select("path"), "path").write.parquet(f"{work_dir}/subtrees")
+    origins.join(shared.select("path"), "path").dropDuplicates(["path", "origin"]).write.parquet(f"{work_dir}/subtrees")
     subtrees = spark.read.schema("path long, origin long, n_shingles long").parquet(f"{work_dir}/subtrees")
-
-    members_of(rows, subtrees.select("origin").distinct()).write.parquet(f"{work_dir}/members")
-    stored = spark.read.schema("doc_id long, members binary").parquet(f"{work_dir}/members")
+    stored = stored.drop("roots")
 
     # the lowest id, so that subtrees agree on centres
     centres = subtrees.groupBy("path").agg(F.min("origin").alias("centre"))
