@@ -276,22 +276,37 @@ def join_subtrees(members: DataFrame, sets: DataFrame) -> DataFrame:
     ``path, origin, n_shingles, component``; every two members of different components are
     compared.
 
-    The largest component of a subtree has blocks of its own, which are not compared with
-    each other.
+    A long set stands in many subtrees, mostly with the same neighbours. So a subtree is left
+    out if another one holds all its members. The largest component of a subtree has blocks
+    of its own, which are not compared with each other.
     """
     size = F.greatest("n_shingles", F.lit(LEAST_ELEMENTS))
     marks = [F.bit_xor(F.xxhash64("origin", F.lit(k))).alias(f"mark{k}") for k in range(2)]
+    several = members.groupBy("path").agg(
+        F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high")
+    )
+    # the centre was compared with the others, which decides subtrees of two
+    several = several.where("n > 2 AND low < high").select("path", "n")
+    members = members.join(several, "path").checkpoint()
+    largest = members.groupBy("origin").agg(F.max(F.struct("n", "path")).getField("path").alias("largest"))
+    needed = (
+        members.join(largest, "origin")
+        .groupBy("path")
+        .agg(F.min("largest").alias("low"), F.max("largest").alias("high"))
+        # if all members have the same largest subtree, they meet there
+        .where("low < high OR low = path")
+        .select("path")
+    )
+    members = members.join(needed, "path").checkpoint()
     parts = members.groupBy("path", "component").agg(F.sum(size).alias("size"), *marks)
     trees = (
         parts.groupBy("path")
         .agg(
-            F.count("*").alias("parts"),
             F.sum("size").alias("size"),
             F.max(F.struct("size", "component")).alias("main"),
             *(F.bit_xor(f"mark{k}").alias(f"mark{k}") for k in range(2)),
         )
-        .where("parts > 1")
-        # subtrees with the same members are joined once, at their first common element
+        # subtrees with the same members are joined once
         .groupBy("mark0", "mark1")
         .agg(F.min(F.struct("path", "size", "main")).alias("tree"))
         .select("tree.*")
@@ -318,10 +333,8 @@ def join_subtrees(members: DataFrame, sets: DataFrame) -> DataFrame:
         .sortWithinPartitions("path", "low", "high", "block")
     )
 
-    def compare(path: int, low: int, high: int, held: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
+    def compare(low: int, high: int, held: list[tuple[int, int, int, np.ndarray]]) -> pa.RecordBatch:
         blocks, component, sizes, own = zip(*held, strict=True)
-        # a pair with an earlier element in common meets in the subtree of that element
-        own = [s[np.searchsorted(s, np.uint64(path)) :] for s in own]
         cut = blocks.index(high) if low < high and high in blocks else len(held)
         left, right = (slice(cut), slice(cut, None)) if low < high else (slice(None), slice(None))
         a, b = joined_components(np.array(component, np.int64), *linked_sets(own, np.array(sizes), left, right))
@@ -335,11 +348,11 @@ def join_subtrees(members: DataFrame, sets: DataFrame) -> DataFrame:
             ):
                 if at != key:
                     if held:
-                        yield compare(*key, held)
+                        yield compare(*key[1:], held)
                     key, held = at, []
                 held.append((block, component, size, np.frombuffer(members.as_buffer(), ">u8").astype(np.uint64)))
         if held:
-            yield compare(*key, held)
+            yield compare(*key[1:], held)
 
     return rows.mapInArrow(work, "a long, b long")
 
