@@ -8,7 +8,10 @@ order, rare shingles first, and compared as paths of prefix trees:
    others to reach the threshold is done.
 2. Two sets that link have an element in common among the first quarter of each. So a set
    stands in one subtree for each element there, and no link is missed. As rare shingles
-   come first, pages that only share a template do not meet.
+   come first, pages that only share a template do not meet. Sets of more than SMALL_SET
+   shingles would stand in too many subtrees. They meet where they agree in three elements
+   in a row, in one of 32 orders that start at different hashes; a pair right at the
+   threshold meets in none of them with a chance of about 3e-8, a closer one far less.
 3. Each subtree names one member as its centre, which is compared with the others in the
    order of the tree, so that each keeps the count of common elements from the branch it
    shares with the one before. Links are merged to components.
@@ -39,6 +42,9 @@ from loglens.llm.hashing import mixed, word_hashes
 
 SHINGLE_WORDS = 5
 THRESHOLD_PERCENT = 75
+SMALL_SET = 200
+RUN = 3  # elements in a row that large sets agree on
+ORDERS = 32
 COMMON_COUNT = 32  # shingles found so often come last in the global order
 COMMON_MOST = 1 << 27  # as many shingles may be common; on large corpora the count above rises
 BYTES_PER_WORD = 6  # about, to plan the counting
@@ -47,6 +53,7 @@ PARTNERS_PER_TASK = 256
 BLOCK_ELEMENTS = 1 << 20  # of the sets in a block; a set counts as LEAST_ELEMENTS at least
 LEAST_ELEMENTS = 1 << 10
 FACTOR = np.uint64(0x9E3779B97F4A7C15)
+ORDER_STARTS = (np.arange(ORDERS, dtype=np.uint64) * np.uint64((1 << 64) // ORDERS)).astype(np.uint64)
 ASCII_LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 
 
@@ -81,15 +88,26 @@ def least_common(a, b):
     return -(-THRESHOLD_PERCENT * (a + b) // (100 + THRESHOLD_PERCENT))
 
 
-def tree_path(members: np.ndarray, repeated: Filter, common: Filter) -> tuple[np.ndarray, int]:
-    """The elements of a set that other sets may have, in the global order, and how many of
-    the first ones name subtrees (none if the set cannot link)."""
+def tree_path(members: np.ndarray, repeated: Filter, common: Filter) -> tuple[np.ndarray, np.ndarray]:
+    """The elements of a set that other sets may have, in the global order, and the keys of
+    the subtrees that it stands in (none if the set cannot link)."""
     shared = members[repeated.passes(members)]
-    roots = len(shared) + THRESHOLD_PERCENT * -len(members) // 100 + 1
-    if not len(members) or roots < 1:
-        return shared[:0], 0
+    first = len(shared) + THRESHOLD_PERCENT * -len(members) // 100 + 1
+    if not len(members) or first < 1:
+        return shared[:0], shared[:0]
     # two bits of the hash make room for the class, and numbers stay positive as signed ones
-    return np.unique((common.passes(shared).astype(np.uint64) << np.uint64(62)) | (shared >> np.uint64(2))), roots
+    path = np.unique((common.passes(shared).astype(np.uint64) << np.uint64(62)) | (shared >> np.uint64(2)))
+    roots = []
+    # sets that may link with both smaller and larger ones have both kinds of keys
+    if THRESHOLD_PERCENT * len(members) <= 100 * SMALL_SET:
+        roots.append(path[:first])
+    if len(members) > SMALL_SET:
+        starts = np.searchsorted(members, ORDER_STARTS)
+        key = np.arange(ORDERS, dtype=np.uint64)
+        for k in range(RUN):
+            key = key * FACTOR + members[(starts + k) % len(members)]
+        roots.append(mixed(key))
+    return path, np.unique(np.concatenate(roots))
 
 
 def sets_of(documents: DataFrame) -> DataFrame:
@@ -114,8 +132,8 @@ def sets_of(documents: DataFrame) -> DataFrame:
             doc_id=batch.column(0),
             n_shingles=pa.array(map(len, sets), pa.int64()),
             same=pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]),
-            roots=pa.array([path[:n].view(np.int64) if n else None for path, n in paths], pa.list_(pa.int64())),
-            members=pa.array([path.astype(">u8").tobytes() if n else None for path, n in paths], pa.binary()),
+            roots=pa.array([roots.view(np.int64) if len(roots) else None for _, roots in paths], pa.list_(pa.int64())),
+            members=pa.array([path.astype(">u8").tobytes() if len(roots) else None for path, roots in paths], pa.binary()),
         )
 
     return map_slices(
