@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -59,7 +58,3 @@ def record(**columns) -> pa.RecordBatch:
         [c if isinstance(c, (pa.Array, pa.ChunkedArray)) else pa.array(c) for c in columns.values()],
         names=list(columns),
     )
-
-
-def packed(array: np.ndarray, kind: str) -> bytes:
-    return np.ascontiguousarray(array, kind).tobytes()

@@ -5,7 +5,8 @@ enough. Each language's terms are dealt to shards of about ``SHARD_TERMS``, and
 gets a minimal perfect hash: a function that gives its terms the numbers 0, 1, 2, ...
 without gaps. The terms are stored in that order, so a lookup can verify that the term
 found is the one asked for. A second pass over the texts holds shards by broadcast and
-counts in dense arrays, one slot for each term and one array for each source.
+counts by source and slot. Counts travel as one compressed array for each source and shard:
+most of them are zero, and many such rows meet in a task.
 
 At most about ``BROADCAST_BYTES`` of shards are held at a time. A larger vocabulary takes
 several rounds, each of which reads the texts again.
@@ -26,7 +27,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import LongType, StructField, StructType
 
-from loglens.llm.batches import packed, record, slices
+from loglens.llm.batches import record, slices
+from loglens.llm.frequent import Summary, pack, unpack
 from loglens.llm.hashing import mixed
 
 LEAST_DOCUMENTS = 3
@@ -34,7 +36,8 @@ SHARD_TERMS = 4096
 BUCKET_TERMS = 3  # on average in a bucket, which shares one displacement
 TRIES = 64  # displacements tried at a time
 BROADCAST_BYTES = 64 << 20
-DENSE_BYTES = 64 << 20  # of the arrays that a task counts in
+HELD_COUNTS = 2_000_000  # counts above zero that a task holds before it sends them
+COUNT = "<i8"
 HELD_TERMS = 300_000
 SLICE_BYTES = 4 << 20  # a term is looked up once for each source of a slice
 SOURCES_PER_TILE = 64
@@ -184,72 +187,77 @@ def build_shards(terms: DataFrame) -> DataFrame:
     )
 
 
-class DenseCounts:
-    """Arrays with one slot per term held, for each source of a language. What they hold is
-    given out when they outgrow ``DENSE_BYTES``."""
+class SourceCounts:
+    """How often each term held occurs in each source of its language. An item is the
+    number of a source, in the upper 32 bits, with the slot of a term."""
 
     def __init__(self, index: dict[str, TermIndex]):
         self.index = index
-        self.arrays: dict[tuple[str, str], np.ndarray] = {}
-        self.bytes = 0
+        self.groups: dict[tuple[str, str], int] = {}
+        self.found = Summary(None)
 
     def add(self, group: tuple[str, str], words: list[bytes]) -> None:
         counts = Counter(words)
         slots = self.index[group[0]].find(list(counts))
-        found = slots >= 0
-        if group not in self.arrays:
-            self.arrays[group] = np.zeros(len(self.index[group[0]].terms), np.int64)
-            self.bytes += self.arrays[group].nbytes
-        self.arrays[group][slots[found]] += np.fromiter(counts.values(), np.int64, len(counts))[found]
+        known = slots >= 0
+        number = self.groups.setdefault(group, len(self.groups))
+        self.found.add((number << 32) | slots[known], np.fromiter(counts.values(), np.int64, len(counts))[known])
 
     def give(self) -> Iterator[pa.RecordBatch]:
-        for (lang, source), dense in self.arrays.items():
+        self.found.merge()
+        edges = np.searchsorted(self.found.items, np.arange(len(self.groups) + 1) << 32)
+        for (lang, source), a, b in zip(self.groups, edges[:-1], edges[1:], strict=True):
             index = self.index[lang]
+            dense = np.zeros(len(index.terms), np.int64)
+            dense[self.found.items[a:b] & 0xFFFFFFFF] = self.found.counts[a:b]
             filled = np.flatnonzero(index.size)
             shards = filled[np.add.reduceat(dense, index.start[filled]) > 0]
             yield record(
                 lang=pa.array([lang] * len(shards), pa.string()), source=pa.array([source] * len(shards), pa.string()),
-                shard=pa.array(shards, pa.int32()),
-                counts=pa.array([packed(dense[index.start[k] :][: index.size[k]], "<i8") for k in shards], pa.binary()),
+                shard=pa.array(shards, pa.int32()), size=pa.array(index.size[shards], pa.int32()),
+                counts=pa.array([pack(dense[index.start[k] :][: index.size[k]], COUNT) for k in shards], pa.binary()),
             )
-        self.arrays, self.bytes = {}, 0
+        self.groups, self.found = {}, Summary(None)
 
 
 def sum_arrays(rows: DataFrame, *keys: str) -> DataFrame:
-    """``counts`` of all rows with the same keys, added slot by slot, and their sum ``n``."""
+    """``counts`` of all rows with the same keys, added slot by slot, and their sum ``n``.
+    The last key is ``size``, the number of slots."""
     own = rows.select(*keys, "counts")
     schema = StructType([*own.schema, StructField("n", LongType())])
 
     def batch_of(done: list[tuple]) -> pa.RecordBatch:
-        names = schema.names
-        rows = [dict(zip(names, (*key, total.tobytes(), int(total.sum())), strict=True)) for key, total in done]
-        return pa.RecordBatch.from_pylist(rows, to_arrow_schema(schema))
+        return pa.RecordBatch.from_pylist([dict(zip(schema.names, row, strict=True)) for row in done], to_arrow_schema(schema))
 
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        done: list[tuple] = []
+        key, total = None, np.zeros(0, np.int64)
         for batch in batches:
-            for *key, counts in zip(*(batch.column(k).to_pylist() for k in range(len(keys) + 1)), strict=True):
-                if done and key == done[-1][0]:
-                    done[-1][1][:] += np.frombuffer(counts, "<i8")
-                else:
-                    done.append((key, np.frombuffer(counts, "<i8").copy()))
-            if len(done) > 1:
-                yield batch_of(done[:-1])
-                done = done[-1:]
-        yield batch_of(done)
+            done: list[tuple] = []
+            for *at, data in zip(*(batch.column(k).to_pylist() for k in range(len(keys) + 1)), strict=True):
+                counts = unpack(data, at[-1], COUNT)
+                if at == key:
+                    total = total + counts
+                    continue
+                if key:
+                    done.append((*key, pack(total, COUNT), int(total.sum())))
+                key, total = at, counts
+            yield batch_of(done)
+        if key:
+            yield batch_of([(*key, pack(total, COUNT), int(total.sum()))])
 
     return own.repartition(*keys).sortWithinPartitions(*keys).mapInArrow(add, schema)
 
 
 def count_terms(rows: DataFrame, shards: DataFrame) -> DataFrame:
-    """``lang, source, shard, counts``: how often each term of a shard occurs in each source."""
+    """``lang, source, shard, size, counts, n``: how often each term of a shard occurs in each
+    source, packed, and all of them together."""
     held: dict[str, list[dict]] = {}
     for row in shards.toArrow().to_pylist():
         held.setdefault(row["lang"], []).append(row)
     index = rows.sparkSession.sparkContext.broadcast({k: TermIndex(v[0]["shards"], v) for k, v in held.items()})
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        dense = DenseCounts(index.value)
+        counts = SourceCounts(index.value)
         for batch in batches:
             for piece in slices(batch, 2, SLICE_BYTES):
                 words: dict[tuple[str, str], list[bytes]] = {}
@@ -257,12 +265,13 @@ def count_terms(rows: DataFrame, shards: DataFrame) -> DataFrame:
                     if lang in index.value and text:
                         words.setdefault((lang, source), []).append(text)
                 for group, texts in words.items():
-                    dense.add(group, words_of(b" ".join(texts)))
-                    if dense.bytes >= DENSE_BYTES:
-                        yield from dense.give()
-        yield from dense.give()
+                    counts.add(group, words_of(b" ".join(texts)))
+                    if len(counts.found.items) >= HELD_COUNTS:
+                        yield from counts.give()
+        yield from counts.give()
 
-    return sum_arrays(rows.mapInArrow(count, "lang string, source string, shard int, counts binary"), "lang", "source", "shard")
+    sent = rows.mapInArrow(count, "lang string, source string, shard int, size int, counts binary")
+    return sum_arrays(sent, "lang", "source", "shard", "size")
 
 
 def shares(counts: np.ndarray, total: int, terms: int) -> np.ndarray:
@@ -328,7 +337,7 @@ def compare_sources(rows: DataFrame, most: int) -> DataFrame:
                     if held:
                         yield from compare(key, held, whole)
                     key, held, whole = at, [], None
-                counts = np.frombuffer(row["counts"], "<i8") if row["counts"] else np.zeros(row["size"], np.int64)
+                counts = unpack(row["counts"], row["size"], COUNT) if row["counts"] else np.zeros(row["size"], np.int64)
                 own = shares(counts, row["total"], row["terms"])
                 if row["source"] is None:
                     whole = own
@@ -382,13 +391,13 @@ def source_divergence(documents: DataFrame, work_dir: str, least: int = LEAST_DO
     tile = F.pmod(F.xxhash64("source"), F.col("tiles")).cast("int")
     columns = ["lang", "shard", "low", "high", "tile", "source", "size", "total", "terms", "counts"]
     sources = (
-        placed.join(counts.drop("n"), ["lang", "source", "shard"], "left")
+        placed.join(counts.drop("size", "n"), ["lang", "source", "shard"], "left")
         .withColumns({"tile": tile, "other": F.explode(F.expr("sequence(0, tiles - 1)"))})
         .withColumns({"low": F.least("tile", "other"), "high": F.greatest("tile", "other")})
     )
     languages = (
-        groups.groupBy("lang", "terms").agg(F.sum("total").alias("total")).join(tiles, "lang").join(sizes, "lang")
-        .join(sum_arrays(counts, "lang", "shard").drop("n"), ["lang", "shard"])
+        groups.groupBy("lang", "terms").agg(F.sum("total").alias("total")).join(tiles, "lang")
+        .join(sum_arrays(counts, "lang", "shard", "size").drop("n"), "lang")
         .withColumns({"source": F.lit(None).cast("string"), "tile": F.explode(F.expr("sequence(0, tiles - 1)"))})
         .withColumns({"low": F.col("tile"), "high": F.col("tile")})
     )

@@ -32,15 +32,16 @@ FILTER_BYTES = 64 << 20
 CODEC = "zstd"
 
 
-def pack(values: np.ndarray) -> bytes:
-    """32-bit numbers, compressed byte plane by byte plane."""
-    planes = values.astype("<u4").view(np.uint8).reshape(-1, 4).T.tobytes()
+def pack(values: np.ndarray, kind: str = "<u4") -> bytes:
+    """Numbers, by default of 32 bits, compressed byte plane by byte plane."""
+    planes = values.astype(kind).view(np.uint8).reshape(len(values), -1).T.tobytes()
     return pa.Codec(CODEC).compress(planes, asbytes=True)
 
 
-def unpack(data: bytes, count: int) -> np.ndarray:
-    planes = pa.Codec(CODEC).decompress(data, decompressed_size=4 * count, asbytes=True)
-    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(4, count).T).view("<u4").ravel()
+def unpack(data: bytes, count: int, kind: str = "<u4") -> np.ndarray:
+    width = np.dtype(kind).itemsize
+    planes = pa.Codec(CODEC).decompress(data, decompressed_size=width * count, asbytes=True)
+    return np.ascontiguousarray(np.frombuffer(planes, np.uint8).reshape(width, count).T).view(kind).ravel()
 
 
 def part_of(hashes: np.ndarray, parts: int) -> np.ndarray:

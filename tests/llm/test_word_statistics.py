@@ -117,6 +117,17 @@ def test_source_divergence(spark, docs, monkeypatch):
     assert divergence.source_divergence(docs.limit(0), new_run_dir(spark, "test-divergence")).count() == 0
 
 
+def test_rare_terms_take_little_room_in_counts(spark):
+    names = ["".join(chr(97 + k // 26**i % 26) for i in range(3)) for k in range(3000)]
+    rows = [("en", f"s{k % 50}", " ".join(names[k // 3 * 20 : k // 3 * 20 + 20]).encode()) for k in range(450)]
+    rows = spark.createDataFrame(rows, "lang string, source string, text binary")
+    shards = divergence.build_shards(divergence.frequent_terms(rows, 3))
+    counts = divergence.count_terms(rows, shards).collect()
+    assert len(counts) == 50 and sum(r.n for r in counts) == 450 * 20
+    # each source has 180 of 3,000 terms, which would take 24,000 bytes as plain numbers
+    assert max(len(r.counts) for r in counts) < 2000
+
+
 def test_shares_stay_exact_for_large_counts():
     counts, terms = [0, 3 * 10**13, 7 * 10**14], 5
     total = sum(counts)
