@@ -2,7 +2,8 @@
 
 Re-sent copies are dropped and missing event times repaired, so that later jobs read a day
 of one log without scanning the others. One shuffle serves both: rows go to their source,
-day and file, where copies, which are equal rows, meet.
+day and file, where copies, which are equal rows, meet. Days are cut into files of bounded
+size and files are dealt to tasks by their rows, so a task stays small however large a day is.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from loglens.sources.published import publish
 from loglens.sources.tables import ID_COLUMNS, MALWARE, SOURCE_NAMES, Logs, read_logs
 
 UNSET_CLOCK = dt.datetime(1970, 1, 1)
-ROWS_PER_FILE = 5_000_000
+ROWS_PER_FILE = 1_000_000
 EVENT_STORE = "event_store/current"
 
 
@@ -37,23 +38,33 @@ def stacked_events(logs: Logs) -> DataFrame:
     return events.withColumn("day", F.to_date("event_time"))
 
 
-def write_events(events: DataFrame, path: str) -> DataFrame:
-    """Writes ``events`` without copies, by source and day, and returns per source and day
-    the number of rows that came in. Only that small table is broadcast: it has one row for
-    each source and day."""
-    received = events.groupBy("source", "day").agg(F.count(F.lit(1)).alias("received"))
-    files = received.select(F.col("source").alias("_source"), F.col("day").alias("_day"),
-                            F.ceil(F.col("received") / ROWS_PER_FILE).alias("_files"))
+def deal_events(events: DataFrame, received: DataFrame) -> DataFrame:
+    """Adds ``_file``, which part of its source and day a row belongs to, and moves each such
+    file to one task. ``received`` has the number of rows per source and day. A task gets the
+    files that start within its share of all rows, counted in their order, so fewer than
+    ``2 * ROWS_PER_FILE`` rows if copies are few. Only the small table is broadcast."""
+    total = received.agg(F.sum("received")).first()[0] or 0
+    share = min(ROWS_PER_FILE, total // events.sparkSession.sparkContext.defaultParallelism + 1)
+    before = F.sum("received").over(Window.orderBy("source", "day")) - F.col("received")
+    files = received.select(F.col("source").alias("_source"), F.col("day").alias("_day"), F.col("received").alias("_rows"),
+                            before.alias("_before"), F.ceil(F.col("received") / ROWS_PER_FILE).alias("_files"))
     same_day = (F.col("source") == F.col("_source")) & F.col("day").eqNullSafe(F.col("_day"))
-    keys = ["source", "day", "_file"]
-    copy = F.row_number().over(Window.partitionBy(*keys, "log_id").orderBy("log_id"))
-    (events.join(F.broadcast(files), same_day)
-     .withColumn("_file", F.pmod(F.xxhash64("log_id"), F.col("_files")))
-     .drop("_source", "_day", "_files")
-     .repartition(*keys)
-     .withColumn("_copy", copy).filter("_copy = 1").drop("_copy", "_file")
+    start = F.col("_before") + F.expr("_file * _rows div _files")
+    return (
+        events.join(F.broadcast(files), same_day)
+        .withColumn("_file", F.pmod(F.xxhash64("log_id"), F.col("_files")))
+        .withColumn("_task", F.floor(start / share).cast("int"))
+        .drop("_source", "_day", "_rows", "_before", "_files")
+        .repartitionById(total // share + 1, "_task")
+    )
+
+
+def write_events(events: DataFrame, received: DataFrame, path: str) -> None:
+    """Writes ``events`` without copies, by source and day."""
+    copy = F.row_number().over(Window.partitionBy("source", "day", "_file", "_task", "log_id").orderBy("log_id"))
+    (deal_events(events, received)
+     .withColumn("_copy", copy).filter("_copy = 1").drop("_copy", "_file", "_task")
      .write.mode("errorifexists").partitionBy("source", "day").parquet(path))
-    return received
 
 
 def read_events(spark: SparkSession, place: str | None = None) -> DataFrame:
@@ -67,7 +78,9 @@ def build_event_store(spark: SparkSession, log_dir: str, place: str | None = Non
     events whose time was repaired."""
     run_dir = new_run_dir(spark, "event_store")
     events = stacked_events(read_logs(spark, log_dir))
-    received = write_events(events, f"{run_dir}/events")
+    events.groupBy("source", "day").agg(F.count(F.lit(1)).alias("received")).write.parquet(f"{run_dir}/received")
+    received = spark.read.parquet(f"{run_dir}/received")
+    write_events(events, received, f"{run_dir}/events")
     kept = spark.read.parquet(f"{run_dir}/events").groupBy(F.col("source").alias("s"), F.col("day").cast("date").alias("d")).agg(
         F.count(F.lit(1)).alias("events"), F.count_if("repaired").alias("repaired"))
     joined = received.join(kept, (F.col("source") == F.col("s")) & F.col("day").eqNullSafe(F.col("d")))

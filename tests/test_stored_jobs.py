@@ -64,6 +64,16 @@ def test_event_store_repairs_times_and_replaces_itself(spark, scratch):
     assert summary.count() == 4  # still readable after the later run
 
 
+def test_event_store_cuts_large_days_into_small_files(spark, scratch, monkeypatch):
+    monkeypatch.setattr(events, "ROWS_PER_FILE", 100)
+    place = f"{scratch}/store"
+    write_logs(spark, scratch, fw=[(i, at(0, i % 60), "a") for i in range(3000)], auth=[(i, at(i % 9), "a") for i in range(90)])
+    assert sum(r.events for r in events.build_event_store(spark, scratch, place).collect()) == 3090
+    # a task writes one file for each day it holds
+    files = events.read_events(spark, place).groupBy("_metadata.file_path").count().collect()
+    assert sum(r["count"] for r in files) == 3090 and max(r["count"] for r in files) < 200
+
+
 def test_late_records_change_their_day_and_the_next_change(spark, scratch):
     place, logs = f"{scratch}/report", f"{scratch}/logs"
     auth = [(i, at(i % 2, i), "203.0.113.9") for i in range(6)]  # three failures on each of two days
