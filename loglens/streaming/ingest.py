stream_log_ingest: read and parse each batch of uploads once

Symptom: stream_log_ingest spent 2843 CPU seconds a GB of uploaded lines, read 578014 rows for 298284 lines and moved 98 MB of shuffle for 0.01 GB.
Evidence: the quarantine list, the four logs and the rows each split every line again to find bad files, and the last five also joined and parsed all lines again; several stages filled the cache of lines at the same time.
Fix: the facts per file are stored once, as in the batch load; the lines are cached by one pass, parsed once, and released before the writes. Rows are still committed last, so a restart works as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 706 -> 330 s, shuffle 0.98 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 8.96 -> 1.60 GB, longest task 7 -> 9 s, peak JVM execution memory of a task 144 -> 137 MB; at 6 GB of input CPU 1933 -> 834 s, shuffle 5.81 -> 0.02 GB, spill 0.00 -> 0.00 GB, read 54.05 -> 9.63 GB, longest task 19 -> 22 s, peak JVM execution memory of a task 374 -> 104 MB; with hot keys, at 1 GB of input CPU 588 -> 301 s, shuffle 0.99 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 4.92 -> 1.52 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 218 -> 137 MB.

@@ -3,8 +3,8 @@
 Upload ingest: uploaded files arrive as Parquet files of raw lines (each upload
 whole inside one arriving file). Every micro-batch runs the batch ingest of
 ``sources.uploads`` on its lines and appends, under ``batch_id=N`` folders, the
-canonical rows, the four canonical logs and the quarantined files. A repeated
-batch is skipped, so a restart loses no file and loads none twice.
+facts per file, the canonical rows, the four canonical logs and the quarantined
+files. A repeated batch is skipped, so a restart loses no file and loads none twice.
 
 Live dashboard: the four logs arrive as files; every batch appends its rows to
 per-log stores and then rewrites the dashboard snapshot over the stores (the
@@ -39,17 +39,25 @@ def start_log_ingest(spark: SparkSession, source: str, run: StreamRun, max_files
     def load(batch: DataFrame, batch_id: int) -> None:
         if batch_committed(spark, rows_out, batch_id):
             return
-        batch.persist()  # one micro-batch, read by the five writes below
+        batch.persist()
+        canonical = None
         try:
+            batch.count()  # reads the files once, before several stages ask for the lines at a time
             up = Uploads(batch)
+            # a fresh folder per attempt
+            up.store_files(f"{run.out('files')}/batch_id={batch_id}/attempt-{uuid.uuid4().hex[:8]}")
             write_batch(up.rejected, quarantine_out, batch_id)
-            canonical = up.canonical
+            canonical = up.canonical.persist()
+            canonical.count()  # parses the lines once for the five writes below, which no longer need them
+            batch.unpersist()
             for category in CATEGORIES:
                 write_batch(category_table(canonical, category), run.out(category), batch_id)
             # written last: its commit marks the whole batch as loaded
             write_batch(canonical, rows_out, batch_id)
         finally:
             batch.unpersist()
+            if canonical is not None:
+                canonical.unpersist()
 
     stream = log_stream(spark, source, UPLOADS, max_files_per_trigger)
     writer = stream.writeStream.option("checkpointLocation", run.checkpoint).foreachBatch(load)

@@ -139,6 +139,43 @@ def test_log_ingest_restart(spark):
     assert _rows(quarantined) == _rows(batch_ingest.reject_bad_files(spark, log_dir))
 
 
+def test_log_ingest_parses_a_batch_once(spark, scratch, monkeypatch):
+    """Every log is one scan of rows that are parsed already, also when the job stops between two writes."""
+    from loglens.sources.tables import UPLOAD_SCHEMA
+    from loglens.sources.uploads import CATEGORIES
+    from loglens.streaming import ingest
+
+    # made-up uploads: a line that comes twice, an empty one, a file that is too wide and one without header
+    files = {
+        "a/auth.csv": ["time,src_ip,user,result", "2026-01-01 00:00:00,10.0.0.1,ann,Failed", "2026-01-01 00:00:00,10.0.0.1,ann,Failed", ""],
+        "a/dns.csv": ["time,query", "soon,x.ru"], "a/malware.csv": ["time,threat", "1,2,3"], "b/firewall.csv": [""],
+    }
+    lines = [(i, f, n, line) for i, (f, n, line) in enumerate((f, n, line) for f, x in files.items() for n, line in enumerate(x))]
+    lines.append((99, "b/late_dns.csv", 1, "1,x.ru"))
+    spark.createDataFrame(lines, UPLOAD_SCHEMA).write.parquet(f"{scratch}/in")
+
+    run, write, scans = StreamRun.fresh(spark, "test-ingest-once"), ingest.write_batch, {}
+
+    def watched(df, root, batch_id):
+        if root == run.out("dns") and root not in scans:
+            scans[root] = None
+            raise OSError("stopped")
+        scans[root] = df._jdf.queryExecution().withCachedData().collectLeaves().size()
+        write(df, root, batch_id)
+
+    monkeypatch.setattr(ingest, "write_batch", watched)
+    with pytest.raises(Exception, match="stopped"):
+        ingest.start_log_ingest(spark, f"{scratch}/in", run)
+    ingest.start_log_ingest(spark, f"{scratch}/in", run)
+
+    assert {name: scans[run.out(name)] for name in (*CATEGORIES, "rows")} == dict.fromkeys((*CATEGORIES, "rows"), 1)
+    rows = _rows(ingest.read_log_ingest(spark, run).select("file_name", "line_no", "category"))
+    assert rows == Counter([("a/auth.csv", 1, "auth"), ("a/auth.csv", 2, "auth"), ("a/dns.csv", 1, "dns")])
+    assert {c: spark.read.parquet(run.out(c)).count() for c in CATEGORIES} == {"firewall": 0, "auth": 2, "dns": 1, "malware": 0}
+    assert _rows(spark.read.parquet(run.out("quarantine")).select("file_name", "reason")) == Counter([
+        ("a/malware.csv", "too_many_fields"), ("b/firewall.csv", "empty"), ("b/late_dns.csv", "no_header")])
+
+
 def test_dashboard_matches_snapshot(spark, feed, drained):
     from loglens.plans import snapshot
     from loglens.streaming import ingest
