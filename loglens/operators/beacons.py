@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from loglens.functions.times import ntz_micros
+from loglens.functions.times import ntz_from_micros, ntz_micros
 from loglens.operators.investigation import has_time
 
 SLOT_MINUTES = 360
@@ -30,25 +30,27 @@ def dns_beacons(dns: DataFrame, min_times: int = 10, slot_minutes: int = SLOT_MI
     """Per client and domain with at least ``min_times`` distinct query times: their number,
     the mean gap between neighbours in seconds, its variation (standard deviation divided
     by mean; 0 is clock-like, 1 and more irregular) and the first and last time."""
-    us = ntz_micros(F.col("ts"))
-    slot = F.floor(us / F.lit(slot_minutes * 60 * SECOND)).alias("slot")
     times = (
         dns.filter(F.col("src_ip").isNotNull() & F.col("domain").isNotNull() & has_time())
-        .select(F.col("src_ip").alias("client_ip"), compared_domain().alias("domain"), "ts")
+        .select(F.col("src_ip").alias("client_ip"), compared_domain().alias("domain"), ntz_micros(F.col("ts")).alias("us"))
         .distinct()
-        .select(*PAIR, slot, "ts", us.alias("us"))
+        .withColumn("slot", F.floor(F.col("us") / F.lit(slot_minutes * 60 * SECOND)))
     )
-    inside = times.withColumn("before", F.lag("us").over(Window.partitionBy(*PAIR, "slot").orderBy("us")))
-    slots = inside.groupBy(*PAIR, "slot").agg(
-        F.count(F.lit(1)).alias("times"), F.min("us").alias("first_us"), F.max("us").alias("last_us"),
-        F.min("ts").alias("first_seen"), F.max("ts").alias("last_seen"),
-        F.avg(F.col("us") - F.col("before")).alias("mean"), F.var_pop(F.col("us") - F.col("before")).alias("variance"),
+    in_order = Window.partitionBy(*PAIR, "slot").orderBy("us")
+    slot = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    slots = (
+        times.withColumn("gap", F.col("us") - F.lag("us").over(in_order))
+        .select(*PAIR, "gap", F.col("us").alias("first_us"), F.max("us").over(slot).alias("last_us"),
+                F.count(F.lit(1)).over(slot).alias("times"), F.var_pop("gap").over(slot).alias("variance"))
+        .filter(F.col("gap").isNull())  # the first time of a slot stands for the slot
     )
-    earlier = F.lag("last_us").over(Window.partitionBy(*PAIR).orderBy("slot"))
+    earlier = F.lag("last_us").over(Window.partitionBy(*PAIR).orderBy("first_us"))
+    # the gaps within a slot add up to the time from its first to its last
+    inside = (F.col("last_us") - F.col("first_us")) / F.nullif(F.col("times") - 1, F.lit(0))
     merged = slots.withColumn("between", F.col("first_us") - earlier).groupBy(*PAIR).agg(
-        F.sum("times").alias("times"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen"),
+        F.sum("times").alias("times"), F.min("first_us").alias("first_us"), F.max("last_us").alias("last_us"),
         (F.max("last_us") - F.min("first_us")).alias("span"),
-        F.collect_list(F.struct("times", "mean", "variance", "between")).alias("slots"),
+        F.collect_list(F.struct("times", inside.alias("mean"), "variance", "between")).alias("slots"),
     ).filter(F.col("times") >= min_times)
     mean = F.col("span") / (F.col("times") - 1)
     # squared distance from the overall mean: within each slot, of the slot's own mean, and of the gaps between slots
@@ -60,7 +62,8 @@ def dns_beacons(dns: DataFrame, min_times: int = 10, slot_minutes: int = SLOT_MI
     )
     return merged.withColumn("mean", mean).select(
         *PAIR, "times", (F.col("mean") / SECOND).alias("mean_gap"),
-        (F.sqrt(squares / (F.col("times") - 1)) / F.col("mean")).alias("gap_variation"), "first_seen", "last_seen",
+        (F.sqrt(squares / (F.col("times") - 1)) / F.col("mean")).alias("gap_variation"),
+        ntz_from_micros(F.col("first_us")).alias("first_seen"), ntz_from_micros(F.col("last_us")).alias("last_seen"),
     )
 
 

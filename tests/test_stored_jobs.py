@@ -3,7 +3,11 @@ logs and the import of CSV folders. Logs and files are made up for these tests."
 
 import datetime as dt
 import os
+import random
+import re
 from collections import Counter
+from itertools import pairwise
+from statistics import fmean, pstdev
 
 import pytest
 
@@ -100,6 +104,33 @@ def test_beacons_are_the_same_in_any_slots(spark):
         assert found["other.example"].gap_variation == pytest.approx(40**0.5 / 11)
 
 
+def test_beacons_keep_odd_times(spark):
+    """Copies, missing fields, fractions of seconds, times before 1970 and pairs below the limit."""
+    draw = random.Random(3)
+    times = [UNSET + dt.timedelta(hours=draw.randrange(-50, 50), microseconds=draw.randrange(10**6)) for _ in range(60)]
+    rows = [(i, draw.choice([ts, ts, ts, None, UNSET]), None, draw.choice(["a", "a", "", None]), draw.choice(["X.ru", "x.ru.", "", None]), None, None)
+            for i, ts in enumerate(times * 3)] + [(999, DAY, None, "b", "x.ru", None, None)]
+    wanted = {}
+    for _, ts, _, source, domain, *_ in rows:
+        if source is not None and domain is not None and ts not in (None, UNSET):
+            wanted.setdefault((source, "x.ru" if domain else ""), set()).add(ts)
+    frame = spark.createDataFrame(rows, DNS_SCHEMA)
+    found = {(r.client_ip, r.domain): r for r in beacons.dns_beacons(frame).collect()}
+    assert found.keys() == {pair for pair, seen in wanted.items() if len(seen) >= 10} and len(found) == 3
+    for pair, r in found.items():
+        seen = sorted(wanted[pair])
+        gaps = [(b - a).total_seconds() for a, b in pairwise(seen)]
+        assert (r.times, r.first_seen, r.last_seen) == (len(seen), seen[0], seen[-1])
+        assert (r.mean_gap, r.gap_variation) == pytest.approx((fmean(gaps), pstdev(gaps) / fmean(gaps)))
+    assert beacons.dns_beacons(frame.limit(0)).collect() == []
+
+
+def test_beacons_hold_no_table_of_slots(spark):
+    """Only the removal of copies needs a hash table; slots are summed up in their order."""
+    plan = beacons.dns_beacons(spark.createDataFrame([], DNS_SCHEMA))._jdf.queryExecution().sparkPlan().toString()
+    assert len(re.findall(r"\bHashAggregate\(", plan)) == 2
+
+
 FILES = {
     "in/fw 1+2%.csv": "detected_at,SourceIP,port,Verdict\n2026-03-02 10:00:00,1.2.3.4,443,deny\njunk,1.2.3.4,80\n",
     "in/iocs.csv": "detected_at,machine,ioc\r\n2026-03-02T10:00:00,pc1,worm\r\n03/02/2026 11:00,pc2,worm\r\n",
